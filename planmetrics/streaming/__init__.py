@@ -1,0 +1,29 @@
+"""Structured Streaming jobs over registry files as they arrive."""
+
+from planmetrics.streaming.registry_streams import (
+    LATE_LIMIT_DAYS,
+    monthly_on_time_counts,
+    on_time,
+    read_current_state,
+    registry_stream,
+    running_operator_counts,
+    start_current_state,
+    start_dedup,
+    start_monthly_late,
+    start_operator_counts,
+    table_versions,
+)
+
+__all__ = [
+    "LATE_LIMIT_DAYS",
+    "monthly_on_time_counts",
+    "on_time",
+    "read_current_state",
+    "registry_stream",
+    "running_operator_counts",
+    "start_current_state",
+    "start_dedup",
+    "start_monthly_late",
+    "start_operator_counts",
+    "table_versions",
+]
