@@ -22,11 +22,11 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from planmetrics.functions import columns as C
 from planmetrics.operators.filters import active_beneficiaries, for_operators
 from planmetrics.operators.indicators import contract_total, with_indicators
+from planmetrics.sources.readers import schema_of
 from planmetrics.operators.measures import (
     CONTRACT_COUNT_COLUMNS,
     REGISTRY_COUNT_COLUMNS,
@@ -53,7 +53,7 @@ REPORT_COLUMNS: tuple[tuple[str, str], ...] = (
     ("ageing_index", "double"),
     ("mean_age", "double"),
 )
-REPORT_SCHEMA = T.StructType([T.StructField(n, T._parse_datatype_string(t), True) for n, t in REPORT_COLUMNS])
+REPORT_SCHEMA = schema_of(REPORT_COLUMNS)
 REPORT_COLUMN_NAMES = [n for n, _ in REPORT_COLUMNS]
 
 # The five dashboard cards, in display order, with their units.

@@ -45,9 +45,24 @@ PROVIDER_COLUMNS: tuple[tuple[str, str], ...] = (
 OPERATOR_LIST_COLUMNS: tuple[tuple[str, str], ...] = (("idx", "bigint"), ("operadoras", "bigint"))
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "timestamp": T.TimestampType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def type_of(name: str) -> T.DataType:
+    """The Spark type for a short type name such as ``bigint`` or ``string``."""
+    return _TYPES[name]
+
+
 def schema_of(columns: Sequence[tuple[str, str]]) -> T.StructType:
     """A ``StructType`` for a canonical column list, all fields nullable."""
-    return T.StructType([T.StructField(n, T._parse_datatype_string(t), True) for n, t in columns])
+    return T.StructType([T.StructField(n, type_of(t), True) for n, t in columns])
 
 
 REGISTRY_SCHEMA = schema_of(REGISTRY_COLUMNS)
@@ -71,7 +86,7 @@ def _bind(df: DataFrame, columns: Sequence[tuple[str, str]], wanted: Sequence[st
         field = present.get(name.lower())
         if field is None:
             raise ValueError(f"input has no column {name!r}; found {sorted(present)}")
-        target = T._parse_datatype_string(types[name])
+        target = type_of(types[name])
         c = F.col(field.name)
         if field.dataType != target:
             c = c.try_cast(target) if isinstance(field.dataType, T.StringType) else c.cast(target)
