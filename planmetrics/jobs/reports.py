@@ -69,16 +69,16 @@ def roster_report(spark: SparkSession, tables: str) -> DataFrame:
 def operator_indicator_export(spark: SparkSession, tables: str) -> DataFrame:
     """The chosen operator's report row, written as a one-row CSV with a header.
 
-    The row is computed once and checkpointed; the file is written only when
-    the operator occurs in either table. The result is the written file read back.
+    The report is keyed by operator, so the selection holds at most one row;
+    it is fetched once, and the file is written only when the operator occurs
+    in either table. The result is the written file read back.
     """
     ben, prov = _inputs(spark, tables)
-    row = R.operator_report(ben, prov, _default_operator(spark, tables))
+    rows = R.operator_report(ben, prov, _default_operator(spark, tables)).collect()
+    if not rows:
+        return spark.createDataFrame([], R.REPORT_SCHEMA)
     out = new_work_dir(spark, "operator_indicator_export")
-    row = row.checkpoint(eager=True)
-    if row.isEmpty():
-        return row
-    write_report(row.coalesce(1), out)
+    write_report(spark.createDataFrame(rows, R.REPORT_SCHEMA).coalesce(1), out)
     return read_csv(spark, out, R.REPORT_SCHEMA)
 
 

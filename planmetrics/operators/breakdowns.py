@@ -101,16 +101,17 @@ def age_histogram(ben: DataFrame, as_of: _dt.date | str | None = C.DEFAULT_AS_OF
 def top_operators_by_beneficiaries(ben: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` operators with the most registry rows, with their market share.
 
-    The share's denominator counts every registry row, null codes included; it
-    is a sum over the per-operator aggregate. Ordering and ``limit`` run as a
-    per-partition top-k merged on the driver side of the plan (k rows each).
+    The share's denominator counts every registry row, null codes included: it
+    is the total of the per-operator aggregate (one row per code), attached
+    with a window so the registry is scanned once. Ordering plus ``limit`` runs
+    as a per-partition top-k, merged from k rows per partition.
     """
     counts = ben.select(C.operator_code().alias("operator_id")).groupBy("operator_id").agg(
         F.count(F.lit(1)).alias("beneficiary_count")
     )
-    total = counts.select(F.sum("beneficiary_count")).scalar()
+    with_total = counts.withColumn("_total", F.sum("beneficiary_count").over(Window.partitionBy()))
     top = (
-        counts.where(F.col("operator_id").isNotNull())
+        with_total.where(F.col("operator_id").isNotNull())
         .orderBy(F.col("beneficiary_count").desc(), F.col("operator_id").asc())
         .limit(k)
     )
@@ -119,7 +120,7 @@ def top_operators_by_beneficiaries(ben: DataFrame, k: int = 10) -> DataFrame:
         rank.cast("int").alias("rank"),
         "operator_id",
         "beneficiary_count",
-        C.percent(F.col("beneficiary_count"), total).alias("market_share_pct"),
+        C.percent(F.col("beneficiary_count"), F.col("_total")).alias("market_share_pct"),
     )
 
 

@@ -44,7 +44,7 @@ def operator_profile_clusters(report: DataFrame, k: int = 4, seed: int = 7) -> D
             Imputer(inputCols=inputs, outputCols=imputed, strategy="mean"),
             VectorAssembler(inputCols=imputed, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-            KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=50),
+            KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=20),
         ]
     )
     model: PipelineModel = pipeline.fit(logged)

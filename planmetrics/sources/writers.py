@@ -59,9 +59,12 @@ def write_report_per_operator(report: DataFrame, path: str) -> None:
     """One sub-folder ``operator_id=<code>`` per operator, each holding that operator's row.
 
     The report has one row per operator, so hashing on ``operator_id`` sends each
-    operator's row to one task and each folder gets exactly one file.
+    operator's row to one task and each folder gets exactly one file. The
+    partition count is fixed so that adaptive execution cannot merge the tiny
+    report into a single task that would write every folder in turn.
     """
-    write_csv(report.repartition("operator_id"), path, partition_by=["operator_id"])
+    n = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    write_csv(report.repartition(n, "operator_id"), path, partition_by=["operator_id"])
 
 
 def read_report_per_operator(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
