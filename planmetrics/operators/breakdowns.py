@@ -187,13 +187,25 @@ def approx_age_quantiles(
     )
 
 
-def approx_distinct_beneficiaries(ben: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct beneficiaries per month and operator, plus exact rows."""
+def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
+    """Distinct-count estimate from an HLL sketch (Apache DataSketches).
+
+    Small groups stay in the sketch's coupon-list mode, whose count is exact
+    short of 26-bit hash collisions, so a group of one gives 1 and small
+    groups are not off by one; large groups have a relative standard error of
+    about ``1.04 / sqrt(2**lg_config_k)`` (0.8% at the default). Sketches merge
+    across tasks, so the aggregate is partial and map-side like a count.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k))
+
+
+def approx_distinct_beneficiaries(ben: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct beneficiaries per month and operator, plus exact rows."""
     keyed = ben.select("ref_month", "bene_id", C.operator_code().alias("operator_id")).where(
         F.col("operator_id").isNotNull()
     )
     return keyed.groupBy("ref_month", "operator_id").agg(
-        F.approx_count_distinct("bene_id", rsd).alias("approx_beneficiaries"),
+        approx_distinct("bene_id", lg_config_k).alias("approx_beneficiaries"),
         F.count(F.lit(1)).alias("rows"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
+from planmetrics.operators.breakdowns import approx_distinct
 from planmetrics.operators.current_state import latest_records
 from planmetrics.operators.ranking import global_positions
 
@@ -44,11 +45,11 @@ def plans_per_operator_contract_type(prov: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_hospitals(prov: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct hospital providers per operator, plus exact rows."""
+def approx_distinct_hospitals(prov: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct hospital providers per operator (HLL sketch), plus exact rows."""
     rows = _keyed(prov, "cd_cnes").where(F.col("operator_id").isNotNull())
     return rows.groupBy("operator_id").agg(
-        F.approx_count_distinct("cd_cnes", rsd).alias("approx_hospitals"),
+        approx_distinct("cd_cnes", lg_config_k).alias("approx_hospitals"),
         F.count(F.lit(1)).alias("provider_rows"),
     )
 
