@@ -103,7 +103,7 @@ def cancellation_risk_pipeline() -> Pipeline:
             StringIndexer(inputCols=cats, outputCols=[f"_ix_{c}" for c in cats], handleInvalid="keep"),
             OneHotEncoder(inputCols=[f"_ix_{c}" for c in cats], outputCols=[f"_oh_{c}" for c in cats], handleInvalid="keep"),
             VectorAssembler(inputCols=[*[f"_oh_{c}" for c in cats], "age_value", "age_unknown"], outputCol="_features"),
-            LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.01, maxIter=50),
+            LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.1, maxIter=50),
         ]
     )
 

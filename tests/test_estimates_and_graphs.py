@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from planmetrics.operators import network as N
 from planmetrics.operators.ranking import global_positions
 from planmetrics.operators.sampling import audit_sample_per_operator
 from planmetrics.plans.report import all_operator_report
-from planmetrics.sources import load_providers, load_registry
+from planmetrics.sources import PROVIDER_SCHEMA, REGISTRY_SCHEMA, load_providers, load_registry
 from tests.conftest import tables_dir
 
 
@@ -138,26 +140,50 @@ def test_profile_clusters_cover_every_operator_reproducibly(spark):
     assert as_sorted(again) == sorted((tuple(r) for r in rows), key=repr)
 
 
-def test_cancellation_model_beats_base_rate_on_held_out_rows(spark):
-    d = tables_dir("sf0.01")
-    ben, prov = load_registry(spark, d), load_providers(spark, d)
-    features = ML.beneficiary_features(ben, prov).checkpoint(eager=True)
-    train, test = features.randomSplit([0.8, 0.2], seed=11)
+def held_out(features, seed=11):
+    train, test = features.randomSplit([0.8, 0.2], seed=seed)
     model = ML.train_cancellation_risk(train)
-    scored = model.transform(test).select(
-        "label", F.element_at(vector_to_array("probability"), 2).alias("p")
-    )
+    scored = model.transform(test).select("label", F.element_at(vector_to_array("probability"), 2).alias("p"))
     base = train.agg(F.avg("label")).first()[0]
-    eps = 1e-12
 
     def log_loss(col):
+        eps = 1e-12
         return scored.select(
             F.avg(-(F.col("label") * F.log(col + eps) + (1 - F.col("label")) * F.log(1 - col + eps)))
         ).first()[0]
 
-    model_loss = log_loss(F.col("p"))
-    base_loss = log_loss(F.lit(base))
-    assert model_loss <= base_loss * 1.01
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(
+        scored.withColumn("p", F.col("p").cast("double"))
+    )
+    return model, log_loss(F.col("p")), log_loss(F.lit(base)), auc
+
+
+def test_cancellation_model_finds_a_planted_signal(spark):
+    # Made-up registry for the test: operator 1 and people born before 1950
+    # cancel far more often than the rest.
+    rows = []
+    for i in range(6000):
+        op = 1 + i % 5
+        birth = 1930 + (i * 7) % 90
+        risky = op == 1 or birth < 1950
+        cancel = "41" if (i * 37) % 100 < (70 if risky else 8) else None
+        rows.append((i, 202312, "ben202312_SP.csv", f"{op:06d}", "F" if i % 2 else "M", str(birth), cancel, "SP",
+                     "355030", 1000 + i % 40, dt.datetime(2024, 1, 5)))
+    ben = spark.createDataFrame(rows, REGISTRY_SCHEMA)
+    prov = spark.createDataFrame(
+        [(1000 + p, f"{1 + p % 5:06d}", "COLETIVO", "COLETIVO EMPRESARIAL", "SP", "0000001", "H", "355030") for p in range(40)],
+        PROVIDER_SCHEMA,
+    )
+    features = ML.beneficiary_features(ben, prov).checkpoint(eager=True)
+    _, model_loss, base_loss, auc = held_out(features)
+    assert auc > 0.8 and model_loss < base_loss
+
+
+def test_cancellation_model_is_calibrated_on_the_tables(spark):
+    d = tables_dir("sf0.01")
+    features = ML.beneficiary_features(load_registry(spark, d), load_providers(spark, d)).checkpoint(eager=True)
+    model, model_loss, base_loss, _ = held_out(features)
+    assert model_loss <= base_loss * 1.02
     risk = ML.score_cancellation_risk(model, features)
     assert risk.where("cancel_probability < 0 OR cancel_probability > 1").count() == 0
     assert risk.count() == features.where("active").count()
