@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
 from planmetrics.operators import quality as Q
@@ -115,10 +114,3 @@ def birth_year(spark: SparkSession, tables: str) -> DataFrame:
 def read_operator_list(spark: SparkSession, tables: str) -> DataFrame:
     """The saved operator list."""
     return load_operator_list(spark, tables)
-
-
-def cancellations_flagged(spark: SparkSession, tables: str) -> DataFrame:
-    """Every registry row with its cancellation flag."""
-    ben = load_registry(spark, tables)
-    return ben.select("bene_id", "cd_bene_motiv_cancelamento", C.is_cancelled().alias("cancelled"),
-                      F.col("ref_month"))

@@ -197,12 +197,12 @@ def as_of_year(spark: SparkSession, tables: str) -> DataFrame:
     return ben.select("bene_id", C.as_of_date().cast("string").alias("as_of_date"), C.as_of_year().alias("as_of_year"))
 
 
-def provider_rows_by_operator(spark: SparkSession, tables: str) -> DataFrame:
+def plan_providers(spark: SparkSession, tables: str) -> DataFrame:
     """Plan-provider projection with canonical names and an integer operator code."""
     return P.plan_providers(load_providers(spark, tables))
 
 
-def percent_of_elderly(spark: SparkSession, tables: str) -> DataFrame:
+def elderly_share(spark: SparkSession, tables: str) -> DataFrame:
     """Elderly share per operator, showing the divide-then-multiply percentage."""
     bands = M.registry_profile(load_registry(spark, tables)).where(F.col("operator_id").isNotNull())
     return bands.select("operator_id", C.percent("elderly_count", "beneficiary_count").alias("elderly_pct"))

@@ -55,7 +55,7 @@ def reference_exact_report(spark: SparkSession, tables: str) -> DataFrame:
     return R.all_operator_report(*_inputs(spark, tables), affinity_labels=["COLETIVO POR ADESAO"])
 
 
-def operator_mean_scope_report(spark: SparkSession, tables: str) -> DataFrame:
+def operator_mean_age_report(spark: SparkSession, tables: str) -> DataFrame:
     """The report with each operator's own mean age instead of the registry-wide one."""
     return R.all_operator_report(*_inputs(spark, tables), mean_scope="operator")
 
