@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from planmetrics.sources import new_work_dir
-from planmetrics.sources.readers import REGISTRY_COLUMNS
 from planmetrics.streaming import registry_streams as S
 
 
@@ -51,4 +50,4 @@ def registry_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     work = new_work_dir(spark, "registry_stream_dedup")
     q = S.start_dedup(_source(spark, tables), f"{work}/clean", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/clean").select(*[n for n, _ in REGISTRY_COLUMNS])
+    return S.read_dedup_table(spark, f"{work}/clean")

@@ -5,6 +5,7 @@ from planmetrics.streaming.registry_streams import (
     monthly_on_time_counts,
     on_time,
     read_current_state,
+    read_dedup_table,
     registry_stream,
     running_operator_counts,
     start_current_state,
@@ -19,6 +20,7 @@ __all__ = [
     "monthly_on_time_counts",
     "on_time",
     "read_current_state",
+    "read_dedup_table",
     "registry_stream",
     "running_operator_counts",
     "start_current_state",

@@ -155,12 +155,59 @@ def read_current_state(spark: SparkSession, table: str) -> DataFrame:
     return current_state_view(spark.read.parquet(_version_path(table, versions[-1])))
 
 
+def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
+    cond = None
+    for c in columns:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each distinct registry row once to ``output``, whenever its copies arrive.
 
-    Streaming ``dropDuplicates`` over all columns keeps the rows seen so far in
-    the state store (use the RocksDB state store provider for large state); the
-    Parquet file sink commits each batch exactly once.
+    Rows equal in every column share their ``source_file``, so the clean table
+    is partitioned by ``source_file`` and serves as the dedup state itself: a
+    batch removes its own repeats, then drops the rows already stored under the
+    source files it carries (partition pruning reads only those folders) and
+    writes the rest under ``batch_id=<id>`` of each file. No state grows in the
+    stream, and a batch replayed after a restart ignores its own earlier
+    attempt and overwrites the same folders (dynamic partition overwrite).
     """
-    distinct_rows = stream.dropDuplicates()
-    return _start(distinct_rows.writeStream.format("parquet").option("path", output), checkpoint, available_now)
+    spark = stream.sparkSession
+    columns = [n for n, _ in REGISTRY_COLUMNS]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*columns).distinct()
+        files = [r[0] for r in rows.select("source_file").distinct().collect()]
+        if not files:
+            return
+        fresh = rows
+        if table_has_data(spark, output):
+            stored = (
+                spark.read.parquet(output)
+                .where(F.col("source_file").isin(files) & (F.col("batch_id") != batch_id))
+                .select(*columns)
+            )
+            fresh = rows.join(stored, _null_safe_match(rows, stored, columns), "left_anti")
+        (
+            fresh.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_file", "batch_id")
+            .parquet(output)
+        )
+
+    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+
+
+def table_has_data(spark: SparkSession, path: str) -> bool:
+    """True when a folder exists and holds at least one entry."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
+
+
+def read_dedup_table(spark: SparkSession, output: str) -> DataFrame:
+    """The clean registry rows written by :func:`start_dedup`."""
+    return spark.read.parquet(output).select(*[n for n, _ in REGISTRY_COLUMNS])

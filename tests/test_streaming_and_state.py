@@ -14,6 +14,7 @@ from planmetrics.sources import load_registry
 from planmetrics.streaming import (
     monthly_on_time_counts,
     read_current_state,
+    read_dedup_table,
     registry_stream,
     start_current_state,
     start_dedup,
@@ -95,7 +96,7 @@ def test_dedup_stream_keeps_each_distinct_row_once(spark, scratch):
     split_by_month(d, src, [202303])
     start_dedup(registry_stream(spark, src, max_files_per_trigger=1), out, ckpt).awaitTermination()
     ben = load_registry(spark, d).where(F.col("ref_month").isin(202301, 202302, 202303))
-    got = spark.read.parquet(out).select(*ben.columns)
+    got = read_dedup_table(spark, out)
     assert_same_rows(rows(got), rows(ben.distinct()), rel=0.0)
 
 
