@@ -155,46 +155,41 @@ def read_current_state(spark: SparkSession, table: str) -> DataFrame:
     return current_state_view(spark.read.parquet(_version_path(table, versions[-1])))
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each distinct registry row once to ``output``, whenever its copies arrive.
+    """Keep ``output`` holding each distinct registry row once, whenever its copies arrive.
 
     Rows equal in every column share their ``source_file``, so the clean table
-    is partitioned by ``source_file`` and serves as the dedup state itself: a
-    batch removes its own repeats, then drops the rows already stored under the
-    source files it carries (partition pruning reads only those folders) and
-    writes the rest under ``batch_id=<id>`` of each file. No state grows in the
-    stream, and a batch replayed after a restart ignores its own earlier
-    attempt and overwrites the same folders (dynamic partition overwrite).
+    is partitioned by ``source_file`` and serves as the dedup state itself:
+    each batch reads back only the folders of the source files it carries
+    (partition pruning; a file seen for the first time has none), takes the
+    distinct union with its own rows, and replaces just those folders (dynamic
+    partition overwrite). Nothing accumulates in the stream's state, and a
+    batch replayed after a restart rewrites the same folders with the same
+    rows. Before the write, rows are range-partitioned on (file, beneficiary),
+    so a task covers a contiguous slice of one or two files and a large file
+    is spread over many tasks.
     """
     spark = stream.sparkSession
     columns = [n for n, _ in REGISTRY_COLUMNS]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns).distinct()
+        rows = batch.select(*columns)
         files = [r[0] for r in rows.select("source_file").distinct().collect()]
         if not files:
             return
-        fresh = rows
+        # Only folders of this batch's files are replaced once the table holds data.
+        overwrite = "static"
         if table_has_data(spark, output):
-            stored = (
-                spark.read.parquet(output)
-                .where(F.col("source_file").isin(files) & (F.col("batch_id") != batch_id))
-                .select(*columns)
-            )
-            fresh = rows.join(stored, _null_safe_match(rows, stored, columns), "left_anti")
+            stored = spark.read.parquet(output).where(F.col("source_file").isin(files)).select(*columns)
+            rows = rows.unionByName(stored)
+            overwrite = "dynamic"
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            fresh.withColumn("batch_id", F.lit(batch_id))
+            rows.distinct()
+            .repartitionByRange(n, "source_file", "bene_id")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file", "batch_id")
+            .option("partitionOverwriteMode", overwrite)
+            .partitionBy("source_file")
             .parquet(output)
         )
 
