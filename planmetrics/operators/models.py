@@ -63,10 +63,12 @@ def operator_profile_clusters(report: DataFrame, k: int = 4, seed: int = 7) -> D
 
 
 def beneficiary_features(ben: DataFrame, prov: DataFrame, as_of: _dt.date | str | None = C.DEFAULT_AS_OF) -> DataFrame:
-    """One row per beneficiary: features of its latest record and whether it ever cancelled."""
-    ever = ben.select("bene_id", C.is_cancelled().alias("c")).groupBy("bene_id").agg(
-        F.max(F.col("c").cast("int")).cast("double").alias("label")
-    )
+    """One row per beneficiary: features of its latest record, labelled by that record's cancellation.
+
+    A beneficiary whose latest record carries a cancellation has left; the
+    features (age, sex, state, operator, plan contract type) never include the
+    cancellation field itself.
+    """
     latest = latest_records(ben).select(
         "bene_id",
         "cd_plano",
@@ -79,7 +81,7 @@ def beneficiary_features(ben: DataFrame, prov: DataFrame, as_of: _dt.date | str
     labels = plan_labels(prov).withColumnRenamed("id_plano", "cd_plano")
     with_plan = latest.where(F.col("cd_plano").isNotNull()).join(labels, "cd_plano", "left")
     without_plan = latest.where(F.col("cd_plano").isNull()).withColumn("plan_label", F.lit(None).cast("string"))
-    rows = with_plan.unionByName(without_plan).join(ever, "bene_id")
+    rows = with_plan.unionByName(without_plan).withColumn("label", (~F.col("active")).cast("double"))
     plausible_age = F.when(F.col("age").between(0, 120), F.col("age"))
     return rows.select(
         "bene_id",

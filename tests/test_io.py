@@ -125,3 +125,23 @@ def small_report(spark):
 
     d = tables_dir("sf0.001")
     return R.all_operator_report(load_registry(spark, d), load_providers(spark, d))
+
+
+def test_registry_ingest_splits_rows_and_reruns_cleanly(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from planmetrics.plans import ingest as I
+    from planmetrics.sources import load_registry
+    from tests.conftest import tables_dir
+
+    ben = load_registry(spark, tables_dir("odd"))
+    out = os.path.join(scratch, "registry")
+    accepted, quarantined = I.ingest_registry(ben, out)
+    first = sorted(map(tuple, I.read_registry_table(spark, accepted).collect()), key=repr)
+    bad = I.read_registry_quarantine(spark, quarantined)
+    assert len(first) + bad.count() == ben.count()
+    assert bad.where(~F.col("reason").isin("missing_operator", "bad_operator")).count() == 0
+    assert sorted(d for d in os.listdir(accepted) if d.startswith("ref_month="))[0] == "ref_month=202301"
+    I.ingest_registry(ben, out)
+    again = sorted(map(tuple, I.read_registry_table(spark, accepted).collect()), key=repr)
+    assert again == first
