@@ -6,12 +6,16 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
 from planmetrics.operators.filters import beneficiary_ages
 from planmetrics.operators.measures import contract_type_counts
+from planmetrics.plans import ingest as I
 from planmetrics.plans import report as R
 from planmetrics.sources import (
+    load_providers,
+    load_registry,
     read_beneficiaries,
     read_csv,
     read_operator_list,
@@ -20,7 +24,7 @@ from planmetrics.sources import (
     write_report,
     write_report_per_operator,
 )
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, tables_dir
 
 REGISTRY_HEADER = "CD_OPERADORA;TP_SEXO;DT_NASCIMENTO;CD_BENE_MOTIV_CANCELAMENTO"
 FOUR = ["cd_operadora", "tp_sexo", "dt_nascimento", "cd_bene_motiv_cancelamento"]
@@ -120,20 +124,11 @@ def test_source_headers(spark, scratch, small_report):
 
 @pytest.fixture
 def small_report(spark):
-    from tests.conftest import tables_dir
-    from planmetrics.sources import load_providers, load_registry
-
     d = tables_dir("sf0.001")
     return R.all_operator_report(load_registry(spark, d), load_providers(spark, d))
 
 
 def test_registry_ingest_splits_rows_and_reruns_cleanly(spark, scratch):
-    from pyspark.sql import functions as F
-
-    from planmetrics.plans import ingest as I
-    from planmetrics.sources import load_registry
-    from tests.conftest import tables_dir
-
     ben = load_registry(spark, tables_dir("odd"))
     out = os.path.join(scratch, "registry")
     accepted, quarantined = I.ingest_registry(ben, out)
