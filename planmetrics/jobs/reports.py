@@ -20,7 +20,7 @@ from planmetrics.sources import (
 )
 
 # Position in the saved operator list of the operator that the single-operator
-# jobs report by default (the batch export and the dashboard both picked it).
+# jobs report by default.
 DEFAULT_OPERATOR_POSITION = 14
 # Reference month of the month-over-month indicator cards.
 DEFAULT_CARD_MONTH = 202312
@@ -51,7 +51,11 @@ def disjoint_band_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reference_exact_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The report counting only the unaccented affinity label, as the original export did."""
+    """The report counting only the unaccented spelling of the affinity label.
+
+    Exports computed that way count no row with the accented spelling; this
+    job reproduces them for reconciliation.
+    """
     return R.all_operator_report(*_inputs(spark, tables), affinity_labels=["COLETIVO POR ADESAO"])
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Source-language headers of the saved exports, by report column.
+# Portuguese column headers of the single-operator CSV export layout, by report column.
 SOURCE_HEADERS = {
     "beneficiary_count": "Beneficiários Totais",
     "provider_rows": "Tamanho da PP_HOSPITALARES",
@@ -48,7 +48,7 @@ def write_report(report: DataFrame, path: str, source_headers: bool = False) ->
     """Write a report as comma-separated CSV with a header.
 
     ``source_headers=True`` renames the measures to the Portuguese headers of
-    the original exports; the operator code keeps its English name.
+    the single-operator export layout; the operator code keeps its English name.
     """
     if source_headers:
         report = report.select(*[report[c].alias(SOURCE_HEADERS.get(c, c)) for c in report.columns])

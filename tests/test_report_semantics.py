@@ -125,8 +125,8 @@ def test_kpi_cards_against_baseline(small):
     assert all(r["relative_delta"] in (0.0, None) for r in self_cards)
 
 
-# Counts and ratios of five saved exports of the original tool (beneficiaries,
-# young, elderly, working age, corporate, individual; affinity was 0 in all).
+# Counts of five real operators and the exact ratios they give (beneficiaries,
+# young, elderly, working age, corporate, individual; affinity is 0 in all).
 SAVED_EXPORTS = [
     (3312526, 702840, 285620, 2361728, 916006, 79582, 92.00653282281425, 8.622422888152425, 41.85325321120806, 40.637983040236755),
     (589418, 87826, 179066, 328520, 13833, 0, 100.0, 30.380137695150133, 81.24071593814685, 203.88723157151642),
