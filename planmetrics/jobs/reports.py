@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planmetrics.operators.breakdowns import operator_indicator_ranks as _ranks
 from planmetrics.operators.models import operator_profile_clusters as _clusters
@@ -78,14 +79,22 @@ def operator_indicator_export(spark: SparkSession, tables: str) -> DataFrame:
     in either table. The result is the written file read back.
     """
     ben, prov = _inputs(spark, tables)
-    rows = R.operator_report(ben, prov, _default_operator(spark, tables)).collect()
+    selected = R.operator_report(ben, prov, _default_operator(spark, tables))
+    rows = selected.collect()
     if not rows:
-        return spark.createDataFrame([], R.REPORT_SCHEMA)
+        return selected
     out = new_work_dir(spark, "operator_indicator_export")
-    write_report(spark.createDataFrame(rows, R.REPORT_SCHEMA).coalesce(1), out)
+    write_report(_one_row_frame(spark, rows[0]), out)
     return read_csv(spark, out, R.REPORT_SCHEMA)
 
 
+def _one_row_frame(spark: SparkSession, row) -> DataFrame:
+    """A one-partition frame holding ``row`` as typed literals (no Python worker involved)."""
+    return spark.range(0, 1, 1, 1).select(
+        *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in R.REPORT_SCHEMA.fields]
+    )
+
+
 def operator_dashboard_kpis(spark: SparkSession, tables: str) -> DataFrame:
     """The five dashboard cards of the chosen operator, each compared with itself."""
     ben, prov = _inputs(spark, tables)
