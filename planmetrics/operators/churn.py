@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
+from planmetrics.operators.ranking import global_positions
 
 REGISTRY_COLUMN_NAMES = (
     "bene_id",
@@ -74,22 +75,64 @@ def monthly_entries_and_exits(ben: DataFrame) -> DataFrame:
     return g.select("ref_month", "operator_id", "entries", "exits", (F.col("entries") - F.col("exits")).alias("net"))
 
 
-def plan_changes(ben: DataFrame) -> DataFrame:
+# A beneficiary with more distinct records than this is ordered by range
+# partitioning instead of a per-key window, so it cannot fill one task.
+HOT_RECORD_LIMIT = 1_000_000
+
+
+def _record_order() -> list:
+    """Total order of a beneficiary's distinct records (every column takes part)."""
+    return [
+        F.col("ref_month").asc(),
+        F.col("dt_carga").asc(),
+        F.col("source_file").asc(),
+        F.col("cd_plano").asc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in REGISTRY_COLUMN_NAMES[3:9]],
+    ]
+
+
+def _changes_by_window(rows: DataFrame) -> DataFrame:
+    previous = F.lag("cd_plano").over(Window.partitionBy("bene_id").orderBy(*_record_order()))
+    return rows.select("bene_id", "cd_plano", "cd_operadora", previous.alias("prev_plan"))
+
+
+def _changes_by_position(rows: DataFrame) -> DataFrame:
+    """Previous record through global positions: a position-keyed self-join has no hot key."""
+    numbered = global_positions(rows, [F.col("bene_id").asc(), *_record_order()], "_pos")
+    before = numbered.select(
+        (F.col("_pos") + 1).alias("_pos"), F.col("bene_id").alias("_prev_bene"), F.col("cd_plano").alias("_prev_plan")
+    )
+    paired = numbered.join(before, "_pos", "left")
+    same = F.col("_prev_bene") == F.col("bene_id")
+    return paired.select("bene_id", "cd_plano", "cd_operadora", F.when(same, F.col("_prev_plan")).alias("prev_plan"))
+
+
+def plan_changes(ben: DataFrame, hot_record_limit: int = HOT_RECORD_LIMIT) -> DataFrame:
     """Moves between two non-null plans on consecutive distinct records of a beneficiary.
 
-    Rows are hashed on ``bene_id`` once: that partitioning serves both the
-    removal of repeated rows (a grouping on all columns, ``bene_id`` among them)
-    and the per-beneficiary ordering window, so the registry is shuffled once.
+    Repeated rows are removed first with a partial aggregate, so a group of
+    copies collapses inside each scan task. Ordinary beneficiaries get the
+    previous record from a window per beneficiary. A beneficiary with more
+    than ``hot_record_limit`` rows (a placeholder key, say) would fill one
+    task that way; such keys are found first from a one-column count with
+    partial aggregation, and only when there are any, their records are
+    ordered by range partitioning instead, which spreads them over many tasks.
     """
-    distinct_rows = ben.select(*REGISTRY_COLUMN_NAMES).repartition("bene_id").dropDuplicates()
-    order = Window.partitionBy("bene_id").orderBy(
-        "ref_month", "dt_carga", "source_file", F.col("cd_plano").asc_nulls_last(), *REGISTRY_COLUMN_NAMES[3:9]
-    )
-    previous = F.lag("cd_plano").over(order)
-    changes = distinct_rows.select(
+    distinct_rows = ben.select(*REGISTRY_COLUMN_NAMES).distinct()
+    sizes = ben.select("bene_id").groupBy("bene_id").agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.where(F.col("_rows") > hot_record_limit).select("bene_id")
+    if hot.isEmpty():
+        pairs = _changes_by_window(distinct_rows)
+    else:
+        cold_rows = distinct_rows.join(hot, "bene_id", "left_anti")
+        hot_rows = distinct_rows.join(hot, "bene_id", "left_semi")
+        pairs = _changes_by_window(cold_rows).unionByName(_changes_by_position(hot_rows))
+    changes = pairs.select(
         "bene_id",
         C.operator_code().alias("operator_id"),
-        (F.col("cd_plano").isNotNull() & previous.isNotNull() & (F.col("cd_plano") != previous)).alias("changed"),
+        (F.col("cd_plano").isNotNull() & F.col("prev_plan").isNotNull() & (F.col("cd_plano") != F.col("prev_plan"))).alias(
+            "changed"
+        ),
     ).where(F.col("changed") & F.col("operator_id").isNotNull())
     return changes.groupBy("operator_id").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("bene_id").alias("beneficiaries")

@@ -187,3 +187,12 @@ def test_cancellation_model_is_calibrated_on_the_tables(spark):
     risk = ML.score_cancellation_risk(model, features)
     assert risk.where("cancel_probability < 0 OR cancel_probability > 1").count() == 0
     assert risk.count() == features.where("active").count()
+
+
+def test_plan_changes_same_for_hot_beneficiaries(spark):
+    from planmetrics.operators.churn import plan_changes
+
+    ben = load_registry(spark, tables_dir("odd"))
+    as_cold = as_sorted(plan_changes(ben))
+    as_hot = as_sorted(plan_changes(ben, hot_record_limit=1))
+    assert as_cold == as_hot and len(as_cold) > 0
