@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planmetrics.functions import columns as C
 from planmetrics.operators import quality as Q
-from planmetrics.operators.current_state import current_state_view, latest_records
+from planmetrics.operators.current_state import read_current_state, upsert_load
 from planmetrics.plans import ingest as I
 from planmetrics.sources import (
-    REGISTRY_COLUMNS,
     load_operator_list,
     load_providers,
     load_registry,
@@ -51,10 +50,14 @@ def provider_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def registry_current_state(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert all registry loads into a keyed table of latest records; return its typed view."""
-    out = new_work_dir(spark, "registry_current_state")
-    write_table(latest_records(load_registry(spark, tables)), out)
-    return current_state_view(spark.read.parquet(out).select(*[n for n, _ in REGISTRY_COLUMNS]))
+    """Upsert the registry loads into a keyed table of latest records; return its typed view.
+
+    All loads present are merged in one upsert; later deliveries are merged
+    with further calls of ``upsert_load`` on the same table folder.
+    """
+    table = new_work_dir(spark, "registry_current_state")
+    upsert_load(spark, table, load_registry(spark, tables))
+    return read_current_state(spark, table)
 
 
 def source_file_summary(spark: SparkSession, tables: str) -> DataFrame:

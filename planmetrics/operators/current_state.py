@@ -10,11 +10,14 @@ same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
+from planmetrics.sources.readers import REGISTRY_COLUMNS
+from planmetrics.sources.tables import table_versions, version_path
 
+_RAW_COLUMNS = [n for n, _ in REGISTRY_COLUMNS]
 CURRENT_STATE_COLUMNS = ("bene_id", "operator_id", "birth_year", "plan_id", "ref_month", "load_time", "active")
 
 
@@ -66,3 +69,31 @@ def current_state_view(latest: DataFrame) -> DataFrame:
 def registry_current_state(ben: DataFrame) -> DataFrame:
     """One typed row per beneficiary from all registry loads at once."""
     return current_state_view(latest_records(ben))
+
+
+def upsert_load(spark: SparkSession, table: str, load: DataFrame, version: int | None = None) -> int:
+    """Merge one registry load into a versioned keyed table of latest records.
+
+    The newest version below ``version`` (by default the newest of all) is
+    merged with the load by the latest-record rule and written as the new
+    version, which is returned. Loads may come in any order, an older record
+    never replaces a newer one, and upserting the same load again writes the
+    same content; passing the same ``version`` again rewrites that version
+    from the same base.
+    """
+    versions = table_versions(spark, table)
+    base = [v for v in versions if version is None or v < version]
+    rows = load.select(*_RAW_COLUMNS)
+    if base:
+        rows = spark.read.parquet(version_path(table, base[-1])).select(*_RAW_COLUMNS).unionByName(rows)
+    new_version = version if version is not None else (versions[-1] + 1 if versions else 0)
+    latest_records(rows).write.mode("overwrite").parquet(version_path(table, new_version))
+    return new_version
+
+
+def read_current_state(spark: SparkSession, table: str) -> DataFrame:
+    """Typed current-state rows from the newest version of a keyed table."""
+    versions = table_versions(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no version of the current-state table under {table}")
+    return current_state_view(spark.read.parquet(version_path(table, versions[-1])))

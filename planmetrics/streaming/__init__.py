@@ -12,7 +12,6 @@ from planmetrics.streaming.registry_streams import (
     start_dedup,
     start_monthly_late,
     start_operator_counts,
-    table_versions,
 )
 
 __all__ = [
@@ -27,5 +26,4 @@ __all__ = [
     "start_dedup",
     "start_monthly_late",
     "start_operator_counts",
-    "table_versions",
 ]

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from planmetrics.functions import columns as C
-from planmetrics.operators.current_state import current_state_view, latest_records
+from planmetrics.operators.current_state import read_current_state, upsert_load
 from planmetrics.operators.measures import age_measures, registry_keys
 from planmetrics.sources.readers import REGISTRY_COLUMNS, REGISTRY_SCHEMA
+from planmetrics.sources.tables import table_has_data, table_versions
 
 LATE_LIMIT_DAYS = 60
 
@@ -112,20 +113,6 @@ def start_monthly_late(
     return q1, q2
 
 
-def _version_path(table: str, version: int) -> str:
-    return f"{table}/version={version:012d}"
-
-
-def table_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions present under a keyed table folder, ascending (Hadoop file-system listing)."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
-
-
 def start_current_state(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch into a keyed table of latest records.
 
@@ -138,23 +125,11 @@ def start_current_state(stream: DataFrame, table: str, checkpoint: str, availabl
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[n for n, _ in REGISTRY_COLUMNS])
-        older = [v for v in table_versions(spark, table) if v < batch_id]
-        if older:
-            rows = spark.read.parquet(_version_path(table, older[-1])).unionByName(rows)
-        latest_records(rows).write.mode("overwrite").parquet(_version_path(table, batch_id))
+        upsert_load(spark, table, batch, version=batch_id)
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def read_current_state(spark: SparkSession, table: str) -> DataFrame:
-    """Typed current-state rows from the newest version of a keyed table."""
-    versions = table_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"no version of the current-state table under {table}")
-    return current_state_view(spark.read.parquet(_version_path(table, versions[-1])))
-
-
 def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``output`` holding each distinct registry row once, whenever its copies arrive.
 
@@ -196,13 +171,6 @@ def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now:
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def table_has_data(spark: SparkSession, path: str) -> bool:
-    """True when a folder exists and holds at least one entry."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-
 def read_dedup_table(spark: SparkSession, output: str) -> DataFrame:
     """The clean registry rows written by :func:`start_dedup`."""
     return spark.read.parquet(output).select(*[n for n, _ in REGISTRY_COLUMNS])

@@ -8,12 +8,18 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from planmetrics.operators.current_state import current_state_view, latest_records, merge_latest, registry_current_state
+from planmetrics.operators.current_state import (
+    current_state_view,
+    latest_records,
+    merge_latest,
+    read_current_state,
+    registry_current_state,
+    upsert_load,
+)
 from planmetrics.operators.measures import registry_keys
 from planmetrics.sources import load_registry
 from planmetrics.streaming import (
     monthly_on_time_counts,
-    read_current_state,
     read_dedup_table,
     registry_stream,
     start_current_state,
@@ -110,3 +116,13 @@ def test_upserts_in_any_order_equal_one_merge(spark):
     expected = rows(registry_current_state(ben))
     assert_same_rows(rows(current_state_view(table)), expected, rel=0.0)
     assert_same_rows(rows(current_state_view(replayed)), expected, rel=0.0)
+
+
+def test_versioned_upserts_in_any_order_and_replayed(spark, scratch):
+    ben = load_registry(spark, tables_dir("sf0.001"))
+    table = os.path.join(scratch, "current")
+    for m in [202309, 202302, 202312, 202301, 202305, 202311, 202303, 202304, 202306, 202307, 202308, 202310]:
+        upsert_load(spark, table, ben.where(F.col("ref_month") == m))
+    last = upsert_load(spark, table, ben.where(F.col("ref_month") == 202305))
+    assert last == 12
+    assert_same_rows(rows(read_current_state(spark, table)), rows(registry_current_state(ben)), rel=0.0)
