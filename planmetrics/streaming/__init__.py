@@ -1,10 +1,10 @@
 """Structured Streaming jobs over registry files as they arrive."""
 
+from planmetrics.operators.current_state import read_current_state, upsert_load
 from planmetrics.streaming.registry_streams import (
     LATE_LIMIT_DAYS,
     monthly_on_time_counts,
     on_time,
-    read_current_state,
     read_dedup_table,
     registry_stream,
     running_operator_counts,
@@ -26,4 +26,5 @@ __all__ = [
     "start_dedup",
     "start_monthly_late",
     "start_operator_counts",
+    "upsert_load",
 ]

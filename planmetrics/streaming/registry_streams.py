@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from planmetrics.functions import columns as C
-from planmetrics.operators.current_state import read_current_state, upsert_load
+from planmetrics.operators.current_state import upsert_load
 from planmetrics.operators.measures import age_measures, registry_keys
 from planmetrics.sources.readers import REGISTRY_COLUMNS, REGISTRY_SCHEMA
-from planmetrics.sources.tables import table_has_data, table_versions
+from planmetrics.sources.tables import table_has_data
 
 LATE_LIMIT_DAYS = 60
 
