@@ -46,3 +46,8 @@ def beneficiaries_with_local_hospital(spark: SparkSession, tables: str) -> DataF
 def operator_network_components(spark: SparkSession, tables: str) -> DataFrame:
     """Connected components of operators sharing hospital providers."""
     return N.operator_network_components(load_providers(spark, tables))
+
+
+def hospital_network_density(spark: SparkSession, tables: str) -> DataFrame:
+    """Hospitals of each operator's plans per 10,000 of its beneficiaries, by state."""
+    return N.hospital_network_density(load_registry(spark, tables), load_providers(spark, tables))

@@ -159,3 +159,22 @@ def operator_network_components(prov: DataFrame) -> DataFrame:
         labels = updated
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select("operator_id", "component_id", "component_size")
+
+
+def hospital_network_density(ben: DataFrame, prov: DataFrame) -> DataFrame:
+    """Per operator and state: current beneficiaries, distinct hospitals, hospitals per 10,000.
+
+    Beneficiaries are counted once, from their latest record and that record's
+    state; hospitals are the distinct providers the operator's plans list in
+    the state. Both sides are small aggregates (one row per operator and
+    state) before they meet in a full outer join.
+    """
+    latest = latest_records(ben).select(C.operator_code().alias("operator_id"), "sg_uf").where(
+        F.col("operator_id").isNotNull() & F.col("sg_uf").isNotNull()
+    )
+    people = latest.groupBy("operator_id", "sg_uf").agg(F.count(F.lit(1)).alias("beneficiaries"))
+    network = _keyed(prov, "sg_uf", "cd_cnes").where(F.col("operator_id").isNotNull() & F.col("sg_uf").isNotNull())
+    hospitals = network.groupBy("operator_id", "sg_uf").agg(F.count_distinct("cd_cnes").alias("hospitals"))
+    both = people.join(hospitals, ["operator_id", "sg_uf"], "full").fillna(0, subset=["beneficiaries", "hospitals"])
+    density = F.try_divide(F.col("hospitals") * F.lit(10_000), F.col("beneficiaries"))
+    return both.select("operator_id", "sg_uf", "beneficiaries", "hospitals", density.cast("double").alias("hospitals_per_10k"))
