@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planmetrics.operators.current_state import read_current_state
 from planmetrics.sources import new_work_dir
 from planmetrics.streaming import registry_streams as S
 
@@ -42,7 +43,7 @@ def registry_stream_current_state(spark: SparkSession, tables: str) -> DataFrame
     work = new_work_dir(spark, "registry_stream_current_state")
     q = S.start_current_state(_source(spark, tables), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    return S.read_current_state(spark, f"{work}/table")
+    return read_current_state(spark, f"{work}/table")
 
 
 def registry_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:

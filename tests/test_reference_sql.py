@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from planmetrics.jobs import models, network, quality, registry, reference_sql, reference_sql_names, reports, roster, streams
@@ -20,7 +22,7 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", [f for f in os.environ.get("REFERENCE_SQL_FOLDERS", "sf0.001,odd").split(",")])
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_reference_sql(spark, name, folder):
     d = tables_dir(folder)
