@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
 from planmetrics.operators.current_state import latest_records
-from planmetrics.operators.network import plan_labels
+from planmetrics.operators.network import join_on_plan, plan_labels
 from planmetrics.sources.workspace import checkpoint_root
 
 PROFILE_FEATURES = ("elderly_pct", "dependency_ratio", "ageing_index", "collective_pct")
@@ -79,9 +79,7 @@ def beneficiary_features(ben: DataFrame, prov: DataFrame, as_of: _dt.date | str
         C.is_active().alias("active"),
     )
     labels = plan_labels(prov).withColumnRenamed("id_plano", "cd_plano")
-    with_plan = latest.where(F.col("cd_plano").isNotNull()).join(labels, "cd_plano", "left")
-    without_plan = latest.where(F.col("cd_plano").isNull()).withColumn("plan_label", F.lit(None).cast("string"))
-    rows = with_plan.unionByName(without_plan).withColumn("label", (~F.col("active")).cast("double"))
+    rows = join_on_plan(latest, labels, ["cd_plano"]).withColumn("label", (~F.col("active")).cast("double"))
     plausible_age = F.when(F.col("age").between(0, 120), F.col("age"))
     return rows.select(
         "bene_id",

@@ -83,10 +83,25 @@ def plan_labels(prov: DataFrame) -> DataFrame:
     return best.select("id_plano", F.col("best.label").alias("plan_label"))
 
 
-def _split_null_plans(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records with and without a plan; null keys are kept out of the join shuffle,
-    where they would all hash to one task."""
-    return latest.where(F.col("cd_plano").isNotNull()), latest.where(F.col("cd_plano").isNull())
+# Rows without a plan are spread over this many join keys.
+NULL_PLAN_SALTS = 1024
+
+
+def join_on_plan(records: DataFrame, plans: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of beneficiary records to per-plan rows on ``keys`` (``cd_plano`` first).
+
+    A record without a plan can match nothing, but a plain shuffle join would
+    hash all of them to one task. Each side gets a salt column that is 0 on
+    every plan row and on records with a plan, and a pseudo-random 1..1024
+    (from ``bene_id``) on records without one, so those records spread over
+    many tasks and still match nothing.
+    """
+    salt = F.when(F.col("cd_plano").isNull(), F.pmod(F.xxhash64("bene_id"), F.lit(NULL_PLAN_SALTS)) + 1).otherwise(0)
+    # Derived from a column rather than a literal, so the optimizer keeps the
+    # salt in the join key (a literal 0 would be folded into a filter).
+    plan_salt = F.col("cd_plano") * F.lit(0)
+    joined = records.withColumn("_salt", salt).join(plans.withColumn("_salt", plan_salt), [*keys, "_salt"], "left")
+    return joined.drop("_salt")
 
 
 def beneficiaries_by_plan_contract_type(ben: DataFrame, prov: DataFrame) -> DataFrame:
@@ -94,12 +109,8 @@ def beneficiaries_by_plan_contract_type(ben: DataFrame, prov: DataFrame) -> Data
     latest = latest_records(ben).select(
         "bene_id", "cd_plano", C.operator_code().alias("operator_id"), C.is_active().alias("active")
     ).where(F.col("operator_id").isNotNull())
-    with_plan, without_plan = _split_null_plans(latest)
     labels = plan_labels(prov).withColumnRenamed("id_plano", "cd_plano")
-    labelled = with_plan.join(labels, "cd_plano", "left").unionByName(
-        without_plan.withColumn("plan_label", F.lit(None).cast("string"))
-    )
-    rows = labelled.withColumn("contract_type", F.coalesce(F.col("plan_label"), F.lit("unknown")))
+    rows = join_on_plan(latest, labels, ["cd_plano"]).withColumn("contract_type", F.coalesce(F.col("plan_label"), F.lit("unknown")))
     return rows.groupBy("operator_id", "contract_type").agg(
         F.count(F.lit(1)).alias("beneficiaries"), F.count_if("active").alias("active_beneficiaries")
     )
@@ -110,13 +121,10 @@ def beneficiaries_with_local_hospital(ben: DataFrame, prov: DataFrame) -> DataFr
     latest = latest_records(ben).select(
         "bene_id", "cd_plano", "sg_uf", C.operator_code().alias("operator_id")
     ).where(F.col("operator_id").isNotNull() & F.col("sg_uf").isNotNull())
-    with_plan, without_plan = _split_null_plans(latest)
     local_pairs = prov.select(F.col("id_plano").alias("cd_plano"), "sg_uf").where(
         F.col("sg_uf").isNotNull()
     ).distinct().withColumn("local", F.lit(True))
-    flagged = with_plan.join(local_pairs, ["cd_plano", "sg_uf"], "left").unionByName(
-        without_plan.withColumn("local", F.lit(None).cast("boolean"))
-    )
+    flagged = join_on_plan(latest, local_pairs, ["cd_plano", "sg_uf"])
     g = flagged.groupBy("operator_id", "sg_uf").agg(
         F.count(F.lit(1)).alias("beneficiaries"), F.count_if(F.coalesce("local", F.lit(False))).alias("with_local_hospital")
     )
