@@ -64,16 +64,20 @@ def registry_profile(
     return keyed.groupBy(*by).agg(*age_measures("age", young_max))
 
 
-def contract_measures(affinity_labels: Iterable[str] = C.AFFINITY_LABELS, c: str = "de_tipo_contratacao") -> list[Column]:
-    """All rows and the rows of each of the three counted contract types (exact labels)."""
+def contract_type_measures(affinity_labels: Iterable[str] = C.AFFINITY_LABELS, c: str = "de_tipo_contratacao") -> list[Column]:
+    """Rows of each of the three counted contract types (exact labels)."""
     return [
-        F.count(F.lit(1)).alias("provider_rows"),
         F.count_if(contract_label_in([C.CORPORATE_LABEL], c)).alias("corporate_count"),
         F.count_if(contract_label_in([C.INDIVIDUAL_LABEL], c)).alias("individual_count"),
         F.count_if(contract_label_in(affinity_labels, c)).alias("affinity_count"),
     ]
 
 
+def contract_measures(affinity_labels: Iterable[str] = C.AFFINITY_LABELS, c: str = "de_tipo_contratacao") -> list[Column]:
+    """All rows and the rows of each of the three counted contract types."""
+    return [F.count(F.lit(1)).alias("provider_rows"), *contract_type_measures(affinity_labels, c)]
+
+
 def provider_profile(
     prov: DataFrame,
     by: Sequence[str] = ("operator_id",),

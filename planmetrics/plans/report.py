@@ -30,7 +30,7 @@ from planmetrics.sources.readers import schema_of
 from planmetrics.operators.measures import (
     CONTRACT_COUNT_COLUMNS,
     REGISTRY_COUNT_COLUMNS,
-    contract_measures,
+    contract_type_measures,
     provider_profile,
     registry_profile,
 )
@@ -229,9 +229,9 @@ def operator_contract_pie(prov: DataFrame, operator: int | DataFrame) -> DataFra
     keyed = prov.select(C.operator_code("cd_operadora").alias("operator_id"), "de_tipo_contratacao")
     if chosen is None:
         rows = keyed.where(F.col("operator_id") == F.lit(operator))
-        base = rows.agg(*contract_measures()[1:]).withColumn("operator_id", F.lit(operator).cast("int"))
+        base = rows.agg(*contract_type_measures()).withColumn("operator_id", F.lit(operator).cast("int"))
     else:
         rows = for_operators(keyed, operator)
-        counts = rows.groupBy("operator_id").agg(*contract_measures()[1:])
+        counts = rows.groupBy("operator_id").agg(*contract_type_measures())
         base = chosen.join(counts, "operator_id", "left").fillna(0, subset=list(CONTRACT_COUNT_COLUMNS))
     return contract_mix(base.withColumn("contract_total", contract_total()))
