@@ -2,8 +2,10 @@
 
 Each job starts its query with an ``availableNow`` trigger, waits until every
 file present has been processed, and returns the result table it maintains.
-Progress is kept under the session's checkpoint folder, so running the same
-query again over the same folder resumes instead of recounting.
+Every run uses a new folder under the session's checkpoint folder for its
+progress and results; to keep a stream going across runs, call the
+``planmetrics.streaming`` start functions with the same result and progress
+folders, which resume where the previous run stopped.
 """
 
 from __future__ import annotations
