@@ -43,12 +43,13 @@ def ageing_index(counts: DataFrame | None = None) -> Column:
 
 
 def with_indicators(counts: DataFrame) -> DataFrame:
-    """Append the six indicators to a frame holding the seven counts."""
-    return (
-        counts.withColumn("collective_count", collective_count())
-        .withColumn("contract_total", contract_total())
-        .withColumn("collective_pct", collective_pct())
-        .withColumn("elderly_pct", elderly_pct())
-        .withColumn("dependency_ratio", dependency_ratio())
-        .withColumn("ageing_index", ageing_index())
+    """Append the six indicators to a frame holding the seven counts (one projection)."""
+    return counts.select(
+        "*",
+        collective_count().alias("collective_count"),
+        contract_total().alias("contract_total"),
+        collective_pct().alias("collective_pct"),
+        elderly_pct().alias("elderly_pct"),
+        dependency_ratio().alias("dependency_ratio"),
+        ageing_index().alias("ageing_index"),
     )

@@ -80,18 +80,20 @@ def _assemble(
     """
     pro = pro.withColumnRenamed("provider_rows", "operator_provider_rows")
     totals = Window.partitionBy(*global_keys)
-    joined = reg.join(pro, list(keys), "full")
-    joined = joined.withColumn("provider_rows", F.sum("operator_provider_rows").over(totals))
     if mean_scope == "global":
         mean = F.try_divide(F.sum("age_sum").over(totals), F.sum("age_count").over(totals))
     elif mean_scope == "operator":
         mean = F.try_divide(F.col("age_sum"), F.col("age_count"))
     else:
         raise ValueError("mean_scope must be 'global' or 'operator'")
-    joined = joined.withColumn("mean_age", mean.cast("double"))
-    filled = joined.where(F.col("operator_id").isNotNull()).fillna(
-        0, subset=[*REGISTRY_COUNT_COLUMNS, *CONTRACT_COUNT_COLUMNS, "provider_rows"]
+    counts = [*REGISTRY_COUNT_COLUMNS, *CONTRACT_COUNT_COLUMNS]
+    joined = reg.join(pro, list(keys), "full").select(
+        *keys,
+        *counts,
+        F.sum("operator_provider_rows").over(totals).alias("provider_rows"),
+        mean.cast("double").alias("mean_age"),
     )
+    filled = joined.where(F.col("operator_id").isNotNull()).fillna(0, subset=[*counts, "provider_rows"])
     return with_indicators(filled)
 
 
