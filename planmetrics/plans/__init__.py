@@ -1,0 +1 @@
+"""Composed jobs: the operator report and its variants, ingestion with quarantine, operator rosters."""

@@ -196,3 +196,12 @@ def test_plan_changes_same_for_hot_beneficiaries(spark):
     as_cold = as_sorted(plan_changes(ben))
     as_hot = as_sorted(plan_changes(ben, hot_record_limit=1))
     assert as_cold == as_hot and len(as_cold) > 0
+
+
+def test_approx_hospitals_zero_without_codes(spark):
+    # Made-up provider rows for the test: operator 7 lists no hospital code at all.
+    rows = [(1, "000007", "COLETIVO", "OUTRO", "SP", None, None, "355030")] * 3 + [
+        (2, "000008", "COLETIVO", "OUTRO", "SP", "0000001", "H", "355030")
+    ]
+    got = {r["operator_id"]: r["approx_hospitals"] for r in N.approx_distinct_hospitals(spark.createDataFrame(rows, PROVIDER_SCHEMA)).collect()}
+    assert got == {7: 0, 8: 1}
