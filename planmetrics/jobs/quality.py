@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
 from planmetrics.operators import quality as Q
@@ -50,13 +51,18 @@ def provider_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def registry_current_state(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert the registry loads into a keyed table of latest records; return its typed view.
+    """Upsert each monthly load into a keyed table of latest records; return its typed view.
 
-    All loads present are merged in one upsert; later deliveries are merged
+    Months are upserted in order, each one read with a pushed-down month
+    filter and merged into the previous version of the table (one row per
+    beneficiary, far smaller than the registry). Later deliveries are merged
     with further calls of ``upsert_load`` on the same table folder.
     """
+    ben = load_registry(spark, tables)
+    months = [r[0] for r in ben.select("ref_month").distinct().orderBy("ref_month").collect()]
     table = new_work_dir(spark, "registry_current_state")
-    upsert_load(spark, table, load_registry(spark, tables))
+    for month in months:
+        upsert_load(spark, table, ben.where(F.col("ref_month") == month))
     return read_current_state(spark, table)
 
 
