@@ -171,3 +171,13 @@ def test_report_does_not_depend_on_partitioning(spark):
     assert a == b
     one = a[len(a) // 2]
     assert [tuple(r) for r in R.operator_report(ben, prov, one[0]).collect()] == [one]
+
+
+def test_monthly_report_equals_report_per_month(spark):
+    d = tables_dir("odd")
+    ben, prov = load_registry(spark, d), load_providers(spark, d)
+    both = R.monthly_operator_report(ben, prov, [202311, 202312])
+    for month in (202311, 202312):
+        one_pass = [tuple(r) for r in both.where(F.col("ref_month") == month).drop("ref_month").collect()]
+        separate = [tuple(r) for r in R.all_operator_report(ben.where(F.col("ref_month") == month), prov).collect()]
+        assert sorted(one_pass, key=repr) == sorted(separate, key=repr)
