@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planmetrics.operators.measures import distinct_operators
+from planmetrics.operators.ranking import global_positions
 
 
 def sorted_operators(ben: DataFrame) -> DataFrame:
     """Distinct operator codes of the registry in ascending order, numbered from 0.
 
-    The numbering window runs over the distinct codes only (partial aggregation
-    shrinks every task's rows to its distinct codes before the shuffle); the
-    code space is six-digit integers, so that frame stays small.
+    Partial aggregation shrinks every task's rows to its distinct codes before
+    the shuffle; the numbering is a global position computed by range
+    partitioning, so even a very large set of codes is never ordered in one task.
     """
     codes = distinct_operators(ben)
-    idx = F.row_number().over(Window.orderBy("operator_id")) - 1
-    return codes.select(idx.cast("long").alias("idx"), F.col("operator_id").cast("int").alias("operadoras"))
+    numbered = global_positions(codes, [F.col("operator_id").asc()], "_position")
+    return numbered.select(
+        (F.col("_position") - 1).cast("long").alias("idx"), F.col("operator_id").cast("int").alias("operadoras")
+    )
 
 
 def first_operators(operator_list: DataFrame, n: int = 16) -> DataFrame:
