@@ -140,3 +140,15 @@ def test_registry_ingest_splits_rows_and_reruns_cleanly(spark, scratch):
     I.ingest_registry(ben, out)
     again = sorted(map(tuple, I.read_registry_table(spark, accepted).collect()), key=repr)
     assert again == first
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from planmetrics.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert "all_operator_report" in jobs and "registry_stream_dedup" in jobs
+    out = os.path.join(scratch, "cli")
+    assert main(["run", "beneficiary_counts", "--tables", tables_dir("sf0.001"), "--out", out]) == 0
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in jobs["beneficiary_counts"](spark, tables_dir("sf0.001")).collect())
+    assert got == want
