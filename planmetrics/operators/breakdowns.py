@@ -168,12 +168,14 @@ def operator_age_quartiles(ben: DataFrame, as_of: _dt.date | str | None = C.DEFA
 
 
 def approx_age_quantiles(
-    ben: DataFrame, as_of: _dt.date | str | None = C.DEFAULT_AS_OF, accuracy: int = 10_000
+    ben: DataFrame, as_of: _dt.date | str | None = C.DEFAULT_AS_OF, accuracy: int = 1_000
 ) -> DataFrame:
     """Approximate age quartiles and 90th percentile per operator in one pass.
 
     ``percentile_approx`` returns ages that occur in the data with a rank error
-    of at most ``1/accuracy`` of the group size.
+    of at most ``1/accuracy`` of the group size (0.1% by default); its summary
+    per group and task holds on the order of ``accuracy`` entries, merged
+    across tasks like any partial aggregate.
     """
     keyed = registry_keys(ben, as_of).where(F.col("operator_id").isNotNull() & F.col("age").isNotNull())
     q = keyed.groupBy("operator_id").agg(
