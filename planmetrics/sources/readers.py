@@ -94,12 +94,12 @@ def _bind(df: DataFrame, columns: Sequence[tuple[str, str]], wanted: Sequence[st
     return df.select(*out)
 
 
-def _read_csv(spark: SparkSession, path: str | Sequence[str], encoding: str) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str | Sequence[str], encoding: str, infer_schema: bool = False) -> DataFrame:
     return spark.read.csv(
         path if isinstance(path, str) else list(path),
         sep=";",
         header=True,
-        inferSchema=False,
+        inferSchema=infer_schema,
         enforceSchema=False,
         encoding=encoding,
         mode="FAILFAST",
@@ -112,13 +112,17 @@ def read_beneficiaries(
     encoding: str = "UTF-8",
     columns: Sequence[str] | None = None,
     fmt: str | None = None,
+    infer_schema: bool = False,
 ) -> DataFrame:
     """Registry rows from Parquet, or from ``;``-separated CSV files matching a glob.
 
     ``columns`` restricts the result to some canonical columns (all eleven by
     default), which also lets files that lack the others be read.
+    ``infer_schema=True`` lets Spark infer CSV types first (an extra pass over
+    the files); the columns are still bound and cast by name. Codes inferred
+    as numbers lose their padding and spaces, so text is the default.
     """
-    raw = spark.read.parquet(path) if _is_parquet(path, fmt) else _read_csv(spark, path, encoding)
+    raw = spark.read.parquet(path) if _is_parquet(path, fmt) else _read_csv(spark, path, encoding, infer_schema)
     return _bind(raw, REGISTRY_COLUMNS, columns)
 
 
@@ -128,9 +132,10 @@ def read_plan_providers(
     encoding: str = "UTF-8",
     columns: Sequence[str] | None = None,
     fmt: str | None = None,
+    infer_schema: bool = False,
 ) -> DataFrame:
     """Plan-provider rows from Parquet or ``;`` CSV; ``encoding`` e.g. ``ISO-8859-1`` for Latin-1 files."""
-    raw = spark.read.parquet(path) if _is_parquet(path, fmt) else _read_csv(spark, path, encoding)
+    raw = spark.read.parquet(path) if _is_parquet(path, fmt) else _read_csv(spark, path, encoding, infer_schema)
     return _bind(raw, PROVIDER_COLUMNS, columns)
 
 

@@ -152,3 +152,13 @@ def test_command_line_runs_a_job(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in jobs["beneficiary_counts"](spark, tables_dir("sf0.001")).collect())
     assert got == want
+
+
+def test_inferred_csv_types_are_cast_by_name(spark, scratch):
+    path = os.path.join(scratch, "typed.csv")
+    write_text(path, f"{REGISTRY_HEADER}\n1;F;2009;41\n2;M;1954;\n")
+    rows = read_beneficiaries(spark, path, columns=FOUR, infer_schema=True).collect()
+    assert sorted((r["cd_operadora"], r["dt_nascimento"], r["cd_bene_motiv_cancelamento"]) for r in rows) == [
+        ("1", "2009", "41"),
+        ("2", "1954", None),
+    ]
