@@ -7,20 +7,9 @@ from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
 from planmetrics.operators.ranking import global_positions
+from planmetrics.sources.readers import REGISTRY_COLUMNS
 
-REGISTRY_COLUMN_NAMES = (
-    "bene_id",
-    "ref_month",
-    "source_file",
-    "cd_operadora",
-    "tp_sexo",
-    "dt_nascimento",
-    "cd_bene_motiv_cancelamento",
-    "sg_uf",
-    "cd_municipio",
-    "cd_plano",
-    "dt_carga",
-)
+REGISTRY_COLUMN_NAMES = tuple(name for name, _ in REGISTRY_COLUMNS)
 
 
 def cancellation_reason_counts(ben: DataFrame) -> DataFrame:
