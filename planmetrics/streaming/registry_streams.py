@@ -130,45 +130,54 @@ def start_current_state(stream: DataFrame, table: str, checkpoint: str, availabl
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``output`` holding each distinct registry row once, whenever its copies arrive.
+def merge_distinct_rows(spark: SparkSession, output: str, rows: DataFrame) -> None:
+    """Fold a set of registry rows into the clean table at ``output``, each distinct row once.
 
     Rows equal in every column share their ``source_file``, so the clean table
     is partitioned by ``source_file`` and serves as the dedup state itself:
-    each batch reads back only the folders of the source files it carries
-    (partition pruning; a file seen for the first time has none), takes the
-    distinct union with its own rows, and replaces just those folders (dynamic
-    partition overwrite). Nothing accumulates in the stream's state, and a
-    batch replayed after a restart rewrites the same folders with the same
-    rows. Before the write, rows are range-partitioned on (file, beneficiary),
-    so a task covers a contiguous slice of one or two files and a large file
-    is spread over many tasks.
+    only the folders of the source files in ``rows`` are read back (partition
+    pruning; a file seen for the first time has none), unioned with ``rows``,
+    made distinct and written back in place of just those folders (dynamic
+    partition overwrite). Applying the same rows again rewrites the same
+    content. Before the write, rows are range-partitioned on (file,
+    beneficiary), so a task covers a contiguous slice of one or two files and
+    a large file is spread over many tasks.
     """
-    spark = stream.sparkSession
     columns = [n for n, _ in REGISTRY_COLUMNS]
+    rows = rows.select(*columns)
+    files = [r[0] for r in rows.select("source_file").distinct().collect()]
+    if not files:
+        return
+    # Only folders of these files are replaced once the table holds data.
+    overwrite = "static"
+    if table_has_data(spark, output):
+        stored = spark.read.parquet(output).where(F.col("source_file").isin(files)).select(*columns)
+        rows = rows.unionByName(stored)
+        overwrite = "dynamic"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        rows.distinct()
+        .repartitionByRange(n, "source_file", "bene_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", overwrite)
+        .partitionBy("source_file")
+        .parquet(output)
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns)
-        files = [r[0] for r in rows.select("source_file").distinct().collect()]
-        if not files:
-            return
-        # Only folders of this batch's files are replaced once the table holds data.
-        overwrite = "static"
-        if table_has_data(spark, output):
-            stored = spark.read.parquet(output).where(F.col("source_file").isin(files)).select(*columns)
-            rows = rows.unionByName(stored)
-            overwrite = "dynamic"
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            rows.distinct()
-            .repartitionByRange(n, "source_file", "bene_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite)
-            .partitionBy("source_file")
-            .parquet(output)
-        )
 
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``output`` holding each distinct registry row once, whenever its copies arrive.
+
+    Each micro-batch is folded in with :func:`merge_distinct_rows`; nothing
+    accumulates in the stream's state, and a batch replayed after a restart
+    rewrites the same folders with the same rows.
+    """
+    spark = stream.sparkSession
+    return _start(
+        stream.writeStream.foreachBatch(lambda batch, batch_id: merge_distinct_rows(spark, output, batch)),
+        checkpoint,
+        available_now,
+    )
 
 
 def read_dedup_table(spark: SparkSession, output: str) -> DataFrame:

@@ -19,6 +19,7 @@ from planmetrics.operators.current_state import (
 from planmetrics.operators.measures import registry_keys
 from planmetrics.sources import load_registry
 from planmetrics.streaming import (
+    merge_distinct_rows,
     monthly_on_time_counts,
     read_dedup_table,
     registry_stream,
@@ -126,3 +127,16 @@ def test_versioned_upserts_in_any_order_and_replayed(spark, scratch):
     last = upsert_load(spark, table, ben.where(F.col("ref_month") == 202305))
     assert last == 12
     assert_same_rows(rows(read_current_state(spark, table)), rows(registry_current_state(ben)), rel=0.0)
+
+
+def test_dedup_merge_is_idempotent_and_absorbs_redelivered_files(spark, scratch):
+    ben = load_registry(spark, tables_dir("odd"))
+    out = os.path.join(scratch, "clean")
+    january = ben.where(F.col("ref_month") == 202301)
+    february = ben.where(F.col("ref_month") == 202302)
+    merge_distinct_rows(spark, out, january)
+    merge_distinct_rows(spark, out, january)
+    merge_distinct_rows(spark, out, february)
+    merge_distinct_rows(spark, out, february.unionByName(january))
+    expected = rows(january.unionByName(february).distinct())
+    assert_same_rows(rows(read_dedup_table(spark, out)), expected, rel=0.0)
