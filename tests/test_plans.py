@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from planmetrics.__main__ import available_jobs
 from planmetrics.operators import current_state as CS
 from planmetrics.operators import network as N
 from planmetrics.operators.sampling import audit_sample_per_operator
@@ -35,3 +38,10 @@ def test_plan_label_join_scans_the_registry_once(spark):
     plan = executed_plan(N.beneficiaries_by_plan_contract_type(load_registry(spark, d), load_providers(spark, d)))
     assert plan.count("beneficiaries.parquet") == 1
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", sorted(available_jobs()))
+def test_job_plans_stay_on_the_jvm(spark, name):
+    df = available_jobs()[name](spark, tables_dir("sf0.001"))
+    plan = executed_plan(df)
+    assert "EvalPython" not in plan and "InPandas" not in plan and "PythonUDF" not in plan
