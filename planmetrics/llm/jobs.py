@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planmetrics.llm import language_codes, prefix_bpe, toxic_spans
+from planmetrics.llm import jaccard_join, language_codes, multiset_hash, prefix_bpe, pseudonyms, secret_scan, toxic_spans
 from planmetrics.llm.sampling import fold
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+KINDS = ("assign", "access", "hex", "random")
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -46,3 +47,50 @@ def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = Non
     docs = _table(spark, tables, "documents")
     rank_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)
     return prefix_bpe.encode_documents(docs, rank_file, ["doc_id"], with_ids=False)
+
+
+def secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets of every document: counts of the known kinds, a digest of their spans, and all spans."""
+    found = secret_scan.scan(_table(spark, tables, "documents"), ["doc_id"])
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    every = F.array_sort(F.transform(F.concat("known", "random"), lambda s: F.struct(s["start"], F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]), s["end"], s["kind"].alias("kind"))))
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in KINDS[:3]],
+        F.sha2(secret_scan.joined(F.col("known")), 256).alias("base_sha256"),
+        F.array_join(F.transform(every, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",").alias("spans"),
+    )
+
+
+def fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited version and to the next document.
+
+    The edited text has its last half of code points replaced by the beginning
+    of the next document by descending id; the first follows the last.
+    """
+    docs = _table(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = docs.withColumn("print", multiset_hash.vector(multiset_hash.paragraph_hashes(F.col("text"))))
+    rows = multiset_hash.with_next(own, "doc_id", ["text", "print"])
+    half = F.floor(F.length("text") / 2)
+    edited = F.concat(F.substr("text", F.lit(1), (F.length("text") - half).cast("int")), F.substr("next.text", F.lit(1), half.cast("int")))
+    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", F.col("next.print").alias("next_print"), edited.alias("edited"))
+    rows = rows.withColumn("edited_print", multiset_hash.vector(multiset_hash.paragraph_hashes(F.col("edited"))))
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        multiset_hash.as_text(F.col("print")).alias("fingerprint"),
+        multiset_hash.as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        multiset_hash.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        multiset_hash.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, tables: str, key: str = "change this key") -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms under ``key``."""
+    return pseudonyms.pseudonymised(_table(spark, tables, "documents"), key, ["doc_id"])
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Class of near-duplicates of every document, its copies, and its links to other texts."""
+    return jaccard_join.near_duplicates(_table(spark, tables, "documents"))
