@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planmetrics.llm import jaccard_join, language_codes, multiset_hash, prefix_bpe, pseudonyms, secret_scan, toxic_spans
+from planmetrics.llm import jaccard_join, language_codes, latent_search, multiset_hash, prefix_bpe, pseudonyms, secret_scan, toxic_spans
 from planmetrics.llm.sampling import fold
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +94,20 @@ def pseudonymised_documents(spark: SparkSession, tables: str, key: str = "change
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Class of near-duplicates of every document, its copies, and its links to other texts."""
     return jaccard_join.near_duplicates(_table(spark, tables, "documents"))
+
+
+def benchmark_items(spark: SparkSession, tables: str, most: int = 20_000) -> list[tuple[int, str]]:
+    """The benchmark's items, which every task compares with its documents; more than ``most`` are an error."""
+    items = _table(spark, tables, "benchmark").where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    found = [tuple(r) for r in items.orderBy("item_id", "text").limit(most + 1).collect()]
+    if len(found) > most:
+        raise ValueError(f"more than {most} benchmark items: search them in parts")
+    return found
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with each item found: one row per pair."""
+    docs, items = _table(spark, tables, "documents"), benchmark_items(spark, tables)
+    space = latent_search.fit(docs, [text for _, text in items])
+    found = latent_search.matches(docs, items, space, ["doc_id"])
+    return found.select("doc_id", F.inline("matches"))

@@ -120,3 +120,16 @@ def scan(docs: DataFrame, keep: list[str | Column], false_discovery_rate: float
 def joined(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, separated by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def masked(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with every span replaced by ``mark``; spans that overlap share one."""
+
+    def cut(seen: Column, s: Column) -> Column:
+        between = F.concat(F.substr(text, seen["at"] + 1, F.greatest(s["start"] - seen["at"], F.lit(0))), F.lit(mark))
+        new = s["start"] >= seen["at"]
+        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), F.when(new, F.concat(seen["out"], between)).otherwise(seen["out"]).alias("out"))
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(ordered, start, cut, lambda seen: F.concat(seen["out"], F.substr(text, seen["at"] + 1)))
