@@ -66,10 +66,18 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return total
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(BUCKETS * DIMENSIONS, np.float32)
+    for batch in batches:
+        for product in batch.column(0):
+            total += np.frombuffer(product.as_buffer(), np.float32)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["product"])
+
+
 def fit(docs: DataFrame, items: list[str], sample: int = 800, tasks: int = 6) -> LatentSpace:
     """The latent space of all documents' word statistics, fitted on about ``sample`` documents and the items.
 
-    Each of ``tasks`` tasks returns one matrix product of BUCKETS x DIMENSIONS.
+    The products of ``tasks`` tasks, of BUCKETS x DIMENSIONS numbers each, are added up before they reach the driver.
     """
     checkpoint_root(docs.sparkSession)
     frequency = document_frequencies(docs)
@@ -95,7 +103,7 @@ def fit(docs: DataFrame, items: list[str], sample: int = 800, tasks: int = 6) ->
         return out
 
     own = pa.array(items, pa.string())
-    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((BUCKETS, DIMENSIONS)))[0].astype(np.float32)
+    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((BUCKETS, DIMENSIONS), np.float32))[0].astype(np.float32)
     for _ in range(3):
 
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
@@ -103,7 +111,9 @@ def fit(docs: DataFrame, items: list[str], sample: int = 800, tasks: int = 6) ->
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["product"])
 
         total = np.zeros((BUCKETS, DIMENSIONS), np.float32)
-        for row in part.mapInArrow(multiply, "product binary").collect():
+        # One more task adds up the tasks' products, so that the driver gets a single matrix.
+        products = part.mapInArrow(multiply, "product binary").repartition(1)
+        for row in products.mapInArrow(_added, "product binary").collect():
             total += np.frombuffer(row[0], np.float32).reshape(total.shape)
         # The few items weigh as much as the sampled passages, so that the space tells them apart.
         asked = product(own, basis)
