@@ -86,7 +86,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], ["lang", "grams"])
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", sample_per_language: int = 300) -> LanguageModel:
+def fit(labelled: DataFrame, key: str = "doc_id", sample_per_language: int = 200) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows given.
 
     The classifiers are fitted on about ``sample_per_language`` rows of each
@@ -101,16 +101,16 @@ def fit(labelled: DataFrame, key: str = "doc_id", sample_per_language: int = 300
     code = codewords(len(languages)) if languages else np.zeros((0, 0))
     if not code.size:
         return LanguageModel(languages, code, np.zeros(0), np.zeros((BUCKETS + 1, 0), np.float32), np.zeros(0))
-    x = np.stack([np.frombuffer(r.grams, np.float32) for r in found]).astype(np.float64)
+    x = np.stack([np.frombuffer(r.grams, np.float32) for r in found])
     which = np.searchsorted(languages, [r.lang for r in found])
     y = code[which]
     # Ridge regression of the bits, every language weighing the same.
     weight = 1 / np.bincount(which)[which]
-    weight /= weight.sum()
+    weight = (weight / weight.sum()).astype(np.float32)
     mean, centre = weight @ x, weight @ y
     scale = np.sqrt(weight @ (x - mean) ** 2) + 1e-4
     z = (x - mean) / scale * np.sqrt(weight)[:, None]
-    gram = z @ z.T
+    gram = (z @ z.T).astype(np.float64)
     gram[np.diag_indices_from(gram)] += 0.01 * np.trace(gram) / len(gram) + 1e-9
     w = z.T @ np.linalg.solve(gram, (y - centre) * np.sqrt(weight)[:, None]) / scale[:, None]
     bias = centre - mean @ w

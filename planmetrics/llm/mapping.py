@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,22 +14,25 @@ def map_texts(
     docs: DataFrame,
     keep: list[str | Column],
     made: str,
-    function: Callable[[pa.Array], list[pa.Array]],
+    function: Callable[..., list[pa.Array]],
     text: str | Column = "text",
     rows_at_once: int = 1000,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """The columns ``keep`` and the columns ``made`` (DDL), which ``function`` returns for an array of texts.
+    """The columns ``keep`` and the columns ``made`` (DDL), which ``function`` returns for an array of texts
+    and one of each column in ``also``.
 
     ``rows_at_once`` bounds the texts that ``function`` gets in one call. Other
     columns of ``docs`` are not read, so their names cannot clash.
     """
-    rows = docs.select((F.col(text) if isinstance(text, str) else text).alias("_text"), *keep)
-    schema = StructType([*rows.schema.fields[1:], *StructType.fromDDL(made).fields])
+    rows = docs.select((F.col(text) if isinstance(text, str) else text).alias("_text"), *[c.alias(f"_also{i}") for i, c in enumerate(also)], *keep)
+    first_kept = 1 + len(also)
+    schema = StructType([*rows.schema.fields[first_kept:], *StructType.fromDDL(made).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), rows_at_once):
                 part = batch.slice(first, rows_at_once)
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *function(part.column(0))], schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[first_kept:], *function(*part.columns[:first_kept])], schema.names)
 
     return rows.mapInArrow(run, schema)

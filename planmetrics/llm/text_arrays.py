@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[128:] = True
@@ -31,7 +31,7 @@ def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of the hash base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
-        size = 1 << max(20, n.bit_length())
+        size = 1 << max(19, n.bit_length())
         made = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             steps = np.full(size, base, np.uint64)
@@ -73,6 +73,18 @@ def lower_bytes(data: np.ndarray) -> np.ndarray:
     return low
 
 
+class ByteHashes:
+    """Hashes of any byte ranges of a block, from one pass over it."""
+
+    def __init__(self, data: np.ndarray):
+        powers, self._inverse = _base_powers(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_HASH[data] * powers[:-1], out=self._sums[1:])
+
+    def __call__(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
+
+
 class Words:
     """The words of a block: byte ranges ``start``/``end``, and ``rows``, each text's range of words."""
 
@@ -86,14 +98,12 @@ class Words:
         self.start = np.flatnonzero(inside & ~before)
         self.end = np.flatnonzero(inside & ~after) + 1
         self.rows = np.searchsorted(self.start, offsets)
-        powers, self._inverse = _base_powers(len(data) + 1)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_HASH[lower_bytes(data)] * powers[:-1], out=self._sums[1:])
+        self._bytes = ByteHashes(lower_bytes(data))
 
     def hashes(self, prefix: int | None = None) -> np.ndarray:
         """A 64-bit hash of every word, or of its first ``prefix`` bytes."""
         end = self.end if prefix is None else np.minimum(self.end, self.start + prefix)
-        return mix((self._sums[end] - self._sums[self.start]) * self._inverse[self.start])
+        return self._bytes(self.start, end)
 
 
 def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
