@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planmetrics.llm import jaccard_join, language_codes, latent_search, multiset_hash, prefix_bpe, pseudonyms, repeated_strings, secret_scan, toxic_spans
+from planmetrics.llm import compact_windows, jaccard_join, language_codes, latent_search, multiset_hash, prefix_bpe, pseudonyms, repeated_strings, secret_scan, toxic_spans
 from planmetrics.llm.sampling import fold
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -117,3 +117,8 @@ def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
     kept = repeated_strings.without_repeats(_table(spark, tables, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents with passages of 50 words or more that other documents have too, or nearly so."""
+    return compact_windows.near_duplicate_passages(_table(spark, tables, "documents"))
