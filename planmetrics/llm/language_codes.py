@@ -24,7 +24,7 @@ from planmetrics.llm.sampling import sample_per_class
 from planmetrics.llm.text_arrays import lower_bytes, row_sums, text_blocks
 
 UNDETERMINED = "und"
-BUCKETS = 1 << 12
+BUCKETS = 1 << 11
 EXCERPT = 25
 
 _LETTER = np.full(256, 32, np.uint8)
@@ -68,7 +68,7 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             ends = offsets[1:] - back
             later[ends[ends >= offsets[:-1]]] = 32
         code = code << np.uint32(8) | later
-    bucket = (code * np.uint32(2654435761)) >> np.uint32(20)
+    bucket = (code * np.uint32(2654435761)) >> np.uint32(21)
     return np.where(code == 0x202020, BUCKETS, bucket)
 
 
@@ -86,11 +86,11 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], ["lang", "grams"])
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", sample_per_language: int = 200) -> LanguageModel:
+def fit(labelled: DataFrame, key: str = "doc_id", sample_per_language: int = 150) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows given.
 
     The classifiers are fitted on about ``sample_per_language`` rows of each
-    language (two 16 kB frequency vectors each on the driver). Rows without
+    language (two 8 kB frequency vectors each on the driver). Rows without
     text or language are left out; without any row the model knows no language.
     """
     rows = labelled.select(F.col(key).alias("key"), "text", "lang").where("text is not null and lang is not null")

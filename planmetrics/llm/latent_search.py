@@ -104,7 +104,7 @@ def fit(docs: DataFrame, items: list[str], sample: int = 800, tasks: int = 6) ->
 
     own = pa.array(items, pa.string())
     basis = np.linalg.qr(np.random.default_rng(5).standard_normal((BUCKETS, DIMENSIONS), np.float32))[0].astype(np.float32)
-    for _ in range(3):
+    for _ in range(2):
 
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
             total = sum((product(b.column(0), basis) for b in batches), np.zeros((BUCKETS, DIMENSIONS), np.float32))
