@@ -98,9 +98,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gra
     members = map_texts(keyed, ["id", "digest"], "anchors array<long>", find)
     texts = members.groupBy("digest").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.first("anchors").alias("anchors")).checkpoint()
     pairs = F.transform(F.sequence(F.lit(0), (F.size("anchors") / 2 - 1).cast("int")), lambda i: F.struct(F.get("anchors", 2 * i).alias("at"), F.get("anchors", 2 * i + 1).alias("key")))
-    held = texts.where(F.size("anchors") > 0).select("text_id", "digest", F.inline(pairs))
+    held = texts.where(F.size("anchors") > 0).select("text_id", F.inline(pairs))
     often = held.groupBy("key").count().where("count > 1").select("key")
-    places = held.join(often, "key").groupBy("text_id", "digest").agg(F.collect_list("at").alias("places"))
+    places = held.join(often, "key").groupBy("text_id").agg(F.collect_list("at").alias("places"))
     before = length - gram
 
     def cut(column: pa.Array, places: pa.Array) -> list[pa.Array]:
@@ -110,12 +110,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gra
             out.append([{"at": max(0, a - before), "lead": a - max(0, a - before), "piece": data[max(0, a - before) : a + length]} for a in at.as_py()])
         return [pa.array(out, pa.list_(pa.struct([("at", pa.int64()), ("lead", pa.int64()), ("piece", pa.binary())])))]
 
-    # One row stands for a text: repeated rows have equal ids and digests.
-    chosen = keyed.join(places.withColumnRenamed("text_id", "id"), ["id", "digest"])
-    cuts = map_texts(chosen, ["digest"], "cuts array<struct<at: long, lead: long, piece: binary>>", cut, also=[F.col("places")], rows_at_once=100)
-    cuts = cuts.select("digest", F.inline("cuts")).distinct()
+    # One row stands for a text; repeated rows give equal pieces.
+    chosen = keyed.select("id", "text").join(places.withColumnRenamed("text_id", "id"), "id")
+    cuts = map_texts(chosen, [F.col("id").alias("text_id")], "cuts array<struct<at: long, lead: long, piece: binary>>", cut, also=[F.col("places")], rows_at_once=100)
+    cuts = cuts.select("text_id", F.inline("cuts")).distinct()
     anchor = F.xxhash64(F.expr(f"substring(piece, cast(lead as int) + 1, {gram})"))
-    cuts = cuts.select("digest", "at", "lead", "piece", anchor.alias("anchor"), F.xxhash64("piece", "lead").alias("name")).checkpoint()
+    cuts = cuts.select("text_id", "at", "lead", "piece", anchor.alias("anchor"), F.xxhash64("piece", "lead").alias("name")).checkpoint()
     pieces = cuts.groupBy("anchor", "name").agg(F.count("*").alias("n"), F.first("piece").alias("piece"), F.first("lead").alias("lead")).checkpoint()
     tasks = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
 
@@ -129,11 +129,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gra
 
     grouped = pieces.withColumn("task", F.pmod("anchor", F.lit(tasks))).groupBy("task")
     scanned = grouped.applyInPandas(scan, "anchor long, name long, spans array<struct<start: long, end: long>>").where(F.size("spans") > 0)
-    spans = cuts.select("digest", "at", "anchor", "name").join(scanned, ["anchor", "name"])
-    spans = spans.select("digest", F.transform("spans", lambda s: F.struct((s["start"] + F.col("at")).alias("start"), (s["end"] + F.col("at")).alias("end"))).alias("spans"))
-    covered = spans.groupBy("digest").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = cuts.select("text_id", "at", "anchor", "name").join(scanned, ["anchor", "name"])
+    spans = spans.select("text_id", F.transform("spans", lambda s: F.struct((s["start"] + F.col("at")).alias("start"), (s["end"] + F.col("at")).alias("end"))).alias("spans"))
+    covered = spans.groupBy("text_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     # Texts that occur twice are repeated as a whole; the others get their spans. Both are keyed by row again.
-    known = texts.select("digest", "text_id", (F.col("copies") > 1).alias("whole")).join(covered, "digest", "left")
+    known = texts.select("digest", "text_id", (F.col("copies") > 1).alias("whole")).join(covered, "text_id", "left")
     once = known.where("not whole and spans is not null").select("digest", F.col("text_id").alias("id"), "spans")
     copied = keyed.select("id", "digest").join(known.where("whole").select("digest"), "digest").distinct().select("digest", "id", F.lit(True).alias("whole"))
     marks = once.withColumn("whole", F.lit(False)).unionByName(copied, allowMissingColumns=True)
