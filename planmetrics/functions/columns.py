@@ -30,7 +30,7 @@ ELDERLY_MIN_AGE = 60
 WORKING_MIN_AGE = 15
 WORKING_MAX_AGE = 59
 
-_DIGITS_ONLY = r"^[0-9]+$"
+_DIGITS_ONLY = r"\A[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -189,7 +189,7 @@ def approx_age_quantiles(
     )
 
 
-def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
+def approx_distinct(col: str | Column, lg_config_k: int = 14) -> Column:
     """Distinct-count estimate from an HLL sketch (Apache DataSketches).
 
     Small groups stay in the sketch's coupon-list mode, whose count is exact
@@ -198,7 +198,7 @@ def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
     about ``1.04 / sqrt(2**lg_config_k)`` (0.8% at the default). Sketches merge
     across tasks, so the aggregate is partial and map-side like a count.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
 
 
 def approx_distinct_beneficiaries(ben: DataFrame, lg_config_k: int = 14) -> DataFrame:

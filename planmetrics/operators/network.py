@@ -50,7 +50,8 @@ def approx_distinct_hospitals(prov: DataFrame, lg_config_k: int = 14) -> DataFra
     """Estimated distinct hospital providers per operator (HLL sketch), plus exact rows."""
     rows = _keyed(prov, "cd_cnes").where(F.col("operator_id").isNotNull())
     return rows.groupBy("operator_id").agg(
-        approx_distinct("cd_cnes", lg_config_k).alias("approx_hospitals"),
+        # Sketches skip empty texts, which are a code like any other here.
+        approx_distinct(F.concat(F.lit("h"), "cd_cnes"), lg_config_k).alias("approx_hospitals"),
         F.count(F.lit(1)).alias("provider_rows"),
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
+from planmetrics.sources.readers import PROVIDER_SCHEMA, REGISTRY_SCHEMA
 from planmetrics.sources.writers import write_table
 
 ACCEPTED = "accepted"
@@ -90,14 +91,28 @@ def ingest_registry(ben: DataFrame, out: str, as_of: _dt.date | str | None = C.D
     return f"{out}/load_status={ACCEPTED}", f"{out}/load_status={QUARANTINED}"
 
 
+def _read_part(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """One ``load_status`` part of an ingested table; no rows where the load had none of that status."""
+    folder, status = path.rsplit("/load_status=", 1)
+    return spark.read.schema(written.schema).parquet(folder).where(F.col("load_status") == status)
+
+
+def _registry_part(spark: SparkSession, path: str) -> DataFrame:
+    return _read_part(spark, path, normalise_registry(spark.createDataFrame([], REGISTRY_SCHEMA)))
+
+
+def _provider_part(spark: SparkSession, path: str) -> DataFrame:
+    return _read_part(spark, path, normalise_providers(spark.createDataFrame([], PROVIDER_SCHEMA)))
+
+
 def read_registry_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean registry table written by :func:`ingest_registry`."""
-    return spark.read.parquet(path).select(*REGISTRY_TABLE_COLUMNS)
+    return _registry_part(spark, path).select(*REGISTRY_TABLE_COLUMNS)
 
 
 def read_registry_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine written by :func:`ingest_registry`."""
-    return spark.read.parquet(path).select(*REGISTRY_QUARANTINE_COLUMNS)
+    return _registry_part(spark, path).select(*REGISTRY_QUARANTINE_COLUMNS)
 
 
 def normalise_providers(prov: DataFrame) -> DataFrame:
@@ -125,11 +140,11 @@ def ingest_providers(prov: DataFrame, out: str) -> tuple[str, str]:
 
 
 def read_provider_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PROVIDER_TABLE_COLUMNS)
+    return _provider_part(spark, path).select(*PROVIDER_TABLE_COLUMNS)
 
 
 def read_provider_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    t = spark.read.parquet(path)
+    t = _provider_part(spark, path)
     return t.select(
         F.col("plan_id").alias("id_plano"),
         "raw_operator",
