@@ -18,6 +18,11 @@ from planmetrics.sources import (
 )
 
 
+def _written(rows: DataFrame, out: str) -> DataFrame:
+    write_table(rows, out)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out)
+
+
 def registry_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load the registry into a typed table partitioned by month; return the clean table."""
     accepted, _ = I.ingest_registry(load_registry(spark, tables), new_work_dir(spark, "registry_ingest"))
@@ -25,9 +30,15 @@ def registry_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def registry_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the registry; return the rows rejected for an unusable operator code."""
-    _, quarantined = I.ingest_registry(load_registry(spark, tables), new_work_dir(spark, "registry_quarantine"))
-    return I.read_registry_quarantine(spark, quarantined)
+    """Write the registry rows rejected for an unusable operator code to a quarantine table; return them."""
+    rejected = I.registry_rejects(load_registry(spark, tables))
+    return _written(rejected, new_work_dir(spark, "registry_quarantine"))
+
+
+def provider_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the plan-provider rows rejected for an unusable operator code to a quarantine table; return them."""
+    rejected = I.provider_rejects(load_providers(spark, tables)).select("id_plano", "cd_cnes", "raw_operator", "reason")
+    return _written(rejected, new_work_dir(spark, "provider_quarantine"))
 
 
 def provider_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,16 +64,15 @@ def provider_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def registry_current_state(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert each monthly load into a keyed table of latest records; return its typed view.
 
-    Months are upserted in order, each one read with a pushed-down month
-    filter and merged into the previous version of the table (one row per
-    beneficiary, far smaller than the registry). Later deliveries are merged
-    with further calls of ``upsert_load`` on the same table folder.
+    Each month is read with a pushed-down month filter and written once, one
+    row per beneficiary. Later deliveries are added with further calls of
+    ``upsert_load`` on the same table folder.
     """
     ben = load_registry(spark, tables)
     months = [r[0] for r in ben.select("ref_month").distinct().orderBy("ref_month").collect()]
     table = new_work_dir(spark, "registry_current_state")
     for month in months:
-        upsert_load(spark, table, ben.where(F.col("ref_month") == month))
+        upsert_load(spark, table, ben.where(F.col("ref_month").eqNullSafe(month)), f"month-{month}")
     return read_current_state(spark, table)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
-from planmetrics.operators.ranking import global_positions
 from planmetrics.sources.readers import REGISTRY_COLUMNS
 
 REGISTRY_COLUMN_NAMES = tuple(name for name, _ in REGISTRY_COLUMNS)
@@ -64,13 +63,8 @@ def monthly_entries_and_exits(ben: DataFrame) -> DataFrame:
     return g.select("ref_month", "operator_id", "entries", "exits", (F.col("entries") - F.col("exits")).alias("net"))
 
 
-# A beneficiary with more distinct records than this is ordered by range
-# partitioning instead of a per-key window, so it cannot fill one task.
-HOT_RECORD_LIMIT = 1_000_000
-
-
 def _record_order() -> list:
-    """Total order of a beneficiary's distinct records (every column takes part)."""
+    """Total order of a beneficiary's records (every column takes part)."""
     return [
         F.col("ref_month").asc(),
         F.col("dt_carga").asc(),
@@ -80,51 +74,39 @@ def _record_order() -> list:
     ]
 
 
-def _changes_by_window(rows: DataFrame) -> DataFrame:
-    previous = F.lag("cd_plano").over(Window.partitionBy("bene_id").orderBy(*_record_order()))
-    return rows.select("bene_id", "cd_plano", "cd_operadora", previous.alias("prev_plan"))
-
-
-def _changes_by_position(rows: DataFrame) -> DataFrame:
-    """Previous record through global positions: a position-keyed self-join has no hot key."""
-    numbered = global_positions(rows, [F.col("bene_id").asc(), *_record_order()], "_pos")
-    before = numbered.select(
-        (F.col("_pos") + 1).alias("_pos"), F.col("bene_id").alias("_prev_bene"), F.col("cd_plano").alias("_prev_plan")
-    )
-    paired = numbered.join(before, "_pos", "left")
-    same = F.col("_prev_bene") == F.col("bene_id")
-    return paired.select("bene_id", "cd_plano", "cd_operadora", F.when(same, F.col("_prev_plan")).alias("prev_plan"))
-
-
-def plan_changes(ben: DataFrame, hot_record_limit: int = HOT_RECORD_LIMIT) -> DataFrame:
+def plan_changes(ben: DataFrame) -> DataFrame:
     """Moves between two non-null plans on consecutive distinct records of a beneficiary.
 
-    Repeated rows are removed first with a partial aggregate, so a group of
-    copies collapses inside each scan task. Ordinary beneficiaries get the
-    previous record from a window per beneficiary. A beneficiary with more
-    than ``hot_record_limit`` rows (a placeholder key, say) would fill one
-    task that way; such keys are found first from a one-column count with
-    partial aggregation, and only when there are any, their records are
-    ordered by range partitioning instead, which spreads them over many tasks.
+    Neighbours are compared within each (beneficiary, month, UTC load day), so
+    the records of one beneficiary are spread over many tasks. Each of these
+    groups is reduced to its changes per operator, its first record and its
+    last plan; a second window links the last plan of a group to the first
+    record of the next. Repeated rows stand next to each other in the order
+    and are never a change.
     """
-    distinct_rows = ben.select(*REGISTRY_COLUMN_NAMES).distinct()
-    sizes = ben.select("bene_id").groupBy("bene_id").agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_record_limit).select("bene_id")
-    if hot.isEmpty():
-        pairs = _changes_by_window(distinct_rows)
-    else:
-        cold_rows = distinct_rows.join(hot, "bene_id", "left_anti")
-        hot_rows = distinct_rows.join(hot, "bene_id", "left_semi")
-        pairs = _changes_by_window(cold_rows).unionByName(_changes_by_position(hot_rows))
-    changes = pairs.select(
-        "bene_id",
-        C.operator_code().alias("operator_id"),
-        (F.col("cd_plano").isNotNull() & F.col("prev_plan").isNotNull() & (F.col("cd_plano") != F.col("prev_plan"))).alias(
-            "changed"
-        ),
-    ).where(F.col("changed") & F.col("operator_id").isNotNull())
-    return changes.groupBy("operator_id").agg(
-        F.count(F.lit(1)).alias("changes"), F.count_distinct("bene_id").alias("beneficiaries")
+    day = F.floor(F.unix_seconds("dt_carga") / 86_400)
+    rows = ben.select(*REGISTRY_COLUMN_NAMES, C.operator_code().alias("operator_id"), day.alias("_day"))
+    group = Window.partitionBy("bene_id", "ref_month", "_day").orderBy(*_record_order())
+    rows = rows.select(
+        "bene_id", "ref_month", "_day", "operator_id", "cd_plano",
+        F.lag("cd_plano").over(group).alias("_before"),
+        F.lag(F.lit(True)).over(group).isNull().alias("_first"),
+        F.lead(F.lit(True)).over(group).isNull().alias("_last"),
+    )
+    plan = F.struct("cd_plano")
+    groups = rows.groupBy("bene_id", "ref_month", "_day", "operator_id").agg(
+        F.count_if(F.col("cd_plano") != F.col("_before")).alias("_inner"),
+        F.max(F.when(F.col("_first"), plan)).alias("_opens"),
+        F.max(F.when(F.col("_last"), plan)).alias("_closes"),
+    )
+    # The row that opens a group comes first in it, so all rows before it belong to earlier groups.
+    earlier = Window.partitionBy("bene_id").orderBy("ref_month", "_day", F.col("_opens").isNull(), "operator_id")
+    before = F.last("_closes", ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    linked = groups.select("bene_id", "operator_id", "_inner", "_opens", before.alias("_before"))
+    moved = F.coalesce(F.col("_opens.cd_plano") != F.col("_before.cd_plano"), F.lit(False)).cast("long")
+    changes = linked.select("bene_id", "operator_id", (F.col("_inner") + moved).alias("changes"))
+    return changes.where("operator_id IS NOT NULL AND changes > 0").groupBy("operator_id").agg(
+        F.sum("changes").alias("changes"), F.count_distinct("bene_id").alias("beneficiaries")
     )
 
 

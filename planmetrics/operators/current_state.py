@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
-from planmetrics.sources.readers import REGISTRY_COLUMNS
-from planmetrics.sources.tables import table_versions, version_path
+from planmetrics.sources.readers import REGISTRY_COLUMNS, REGISTRY_SCHEMA
+from planmetrics.sources.tables import add_load, read_loads
 
 _RAW_COLUMNS = [n for n, _ in REGISTRY_COLUMNS]
 CURRENT_STATE_COLUMNS = ("bene_id", "operator_id", "birth_year", "plan_id", "ref_month", "load_time", "active")
@@ -71,29 +71,26 @@ def registry_current_state(ben: DataFrame) -> DataFrame:
     return current_state_view(latest_records(ben))
 
 
-def upsert_load(spark: SparkSession, table: str, load: DataFrame, version: int | None = None) -> int:
-    """Merge one registry load into a versioned keyed table of latest records.
+def upsert_load(spark: SparkSession, table: str, load: DataFrame, name: str) -> None:
+    """Add one registry load to a keyed table, as the latest record of each of its beneficiaries.
 
-    The newest version below ``version`` (by default the newest of all) is
-    merged with the load by the latest-record rule and written as the new
-    version, which is returned. Loads may come in any order, an older record
-    never replaces a newer one, and upserting the same load again writes the
-    same content; passing the same ``version`` again rewrites that version
-    from the same base.
+    Only the load itself is read and written. ``name`` identifies it: adding a
+    load of the same name again changes nothing. Loads may come in any order,
+    since readers apply the latest-record rule across all of them.
     """
-    versions = table_versions(spark, table)
-    base = [v for v in versions if version is None or v < version]
-    rows = load.select(*_RAW_COLUMNS)
-    if base:
-        rows = spark.read.parquet(version_path(table, base[-1])).select(*_RAW_COLUMNS).unionByName(rows)
-    new_version = version if version is not None else (versions[-1] + 1 if versions else 0)
-    latest_records(rows).write.mode("overwrite").parquet(version_path(table, new_version))
-    return new_version
+    add_load(spark, table, name, latest_records(load.select(*_RAW_COLUMNS)))
+
+
+def read_latest_records(spark: SparkSession, table: str) -> DataFrame:
+    """The winning raw record of each beneficiary over all loads of a keyed table."""
+    return latest_records(read_loads(spark, table, REGISTRY_SCHEMA))
+
+
+def merge_loads(spark: SparkSession, table: str, merged: str, name: str = "merged") -> None:
+    """Write the state of ``table`` as a single load of another table, for faster reads."""
+    add_load(spark, merged, name, read_latest_records(spark, table))
 
 
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:
-    """Typed current-state rows from the newest version of a keyed table."""
-    versions = table_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"no version of the current-state table under {table}")
-    return current_state_view(spark.read.parquet(version_path(table, versions[-1])))
+    """Typed current-state rows of a keyed table; no rows before its first load."""
+    return current_state_view(read_latest_records(spark, table))

@@ -107,28 +107,36 @@ def join_on_plan(records: DataFrame, plans: DataFrame, keys: list[str]) -> DataF
 
 
 def beneficiaries_by_plan_contract_type(ben: DataFrame, prov: DataFrame) -> DataFrame:
-    """Beneficiaries (latest record each) per operator and the contract label of their plan."""
-    latest = latest_records(ben).select(
-        "bene_id", "cd_plano", C.operator_code().alias("operator_id"), C.is_active().alias("active")
-    ).where(F.col("operator_id").isNotNull())
+    """Beneficiaries (latest record each) per operator and the contract label of their plan.
+
+    Beneficiaries are counted per operator and plan first, so the join sees
+    one row per pair instead of one per beneficiary.
+    """
+    latest = latest_records(ben).select("cd_plano", C.operator_code().alias("operator_id"), C.is_active().alias("active"))
+    counts = latest.where(F.col("operator_id").isNotNull()).groupBy("operator_id", "cd_plano").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("active").alias("n_active")
+    )
     labels = plan_labels(prov).withColumnRenamed("id_plano", "cd_plano")
-    rows = join_on_plan(latest, labels, ["cd_plano"]).withColumn("contract_type", F.coalesce(F.col("plan_label"), F.lit("unknown")))
+    rows = counts.join(labels, "cd_plano", "left").withColumn("contract_type", F.coalesce("plan_label", F.lit("unknown")))
     return rows.groupBy("operator_id", "contract_type").agg(
-        F.count(F.lit(1)).alias("beneficiaries"), F.count_if("active").alias("active_beneficiaries")
+        F.sum("n").alias("beneficiaries"), F.sum("n_active").alias("active_beneficiaries")
     )
 
 
 def beneficiaries_with_local_hospital(ben: DataFrame, prov: DataFrame) -> DataFrame:
-    """Per operator and state: beneficiaries whose plan lists a hospital in their own state."""
-    latest = latest_records(ben).select(
-        "bene_id", "cd_plano", "sg_uf", C.operator_code().alias("operator_id")
-    ).where(F.col("operator_id").isNotNull() & F.col("sg_uf").isNotNull())
+    """Per operator and state: beneficiaries whose plan lists a hospital in their own state.
+
+    As above, beneficiaries are counted per operator, plan and state before the join.
+    """
+    latest = latest_records(ben).select("cd_plano", "sg_uf", C.operator_code().alias("operator_id"))
+    counts = latest.where(F.col("operator_id").isNotNull() & F.col("sg_uf").isNotNull()).groupBy(
+        "operator_id", "cd_plano", "sg_uf"
+    ).agg(F.count(F.lit(1)).alias("n"))
     local_pairs = prov.select(F.col("id_plano").alias("cd_plano"), "sg_uf").where(
         F.col("sg_uf").isNotNull()
     ).distinct().withColumn("local", F.lit(True))
-    flagged = join_on_plan(latest, local_pairs, ["cd_plano", "sg_uf"])
-    g = flagged.groupBy("operator_id", "sg_uf").agg(
-        F.count(F.lit(1)).alias("beneficiaries"), F.count_if(F.coalesce("local", F.lit(False))).alias("with_local_hospital")
+    g = counts.join(local_pairs, ["cd_plano", "sg_uf"], "left").groupBy("operator_id", "sg_uf").agg(
+        F.sum("n").alias("beneficiaries"), F.sum(F.when(F.col("local"), F.col("n")).otherwise(0)).alias("with_local_hospital")
     )
     return g.withColumn("share_pct", C.percent("with_local_hospital", "beneficiaries"))
 
@@ -136,35 +144,29 @@ def beneficiaries_with_local_hospital(ben: DataFrame, prov: DataFrame) -> DataFr
 def operator_network_components(prov: DataFrame) -> DataFrame:
     """Connected components of operators linked by shared hospital providers.
 
-    Minimum-label propagation over the bipartite operator-hospital graph: each
-    round, every hospital takes the smallest label of its operators and every
-    operator the smallest label of its hospitals. Labels only decrease, so the
-    loop ends when a round changes nothing; each round's labels are
+    Every operator is linked to the smallest operator of each of its
+    hospitals; the distinct links, whose number does not grow with the
+    hospitals, connect the same operators. Each round, every operator takes
+    the smallest component of those it is linked with. Components only
+    decrease, so the loop ends when their sum stays; each round is
     checkpointed to cut the lineage.
     """
     checkpoint_root(prov.sparkSession)
-    edges = (
-        _keyed(prov, "cd_cnes")
-        .where(F.col("operator_id").isNotNull() & F.col("cd_cnes").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = edges.select("operator_id").distinct().withColumn("component_id", F.col("operator_id")).checkpoint(eager=True)
+    edges = _keyed(prov, "cd_cnes").where(F.col("operator_id").isNotNull() & F.col("cd_cnes").isNotNull())
+    shared = edges.groupBy("cd_cnes").agg(F.collect_set("operator_id").alias("operators"))
+    pairs = shared.select(F.explode("operators").alias("operator_id"), F.array_min("operators").alias("other")).distinct()
+    both = F.explode(F.array("operator_id", "other")).alias("operator_id")
+    links = pairs.select(both, F.array("operator_id", "other").alias("ends"))
+    links = links.select("operator_id", F.explode("ends").alias("other")).distinct().checkpoint(eager=True)
+    labels = links.select("operator_id").distinct().withColumn("component_id", F.col("operator_id"))
+    before = None
     while True:
-        hospital_label = edges.join(labels, "operator_id").groupBy("cd_cnes").agg(F.min("component_id").alias("h"))
-        reached = edges.join(hospital_label, "cd_cnes").groupBy("operator_id").agg(F.min("h").alias("reached"))
-        updated = (
-            labels.join(reached, "operator_id", "left")
-            .select("operator_id", F.least("component_id", F.coalesce("reached", "component_id")).alias("component_id"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.join(labels.withColumnRenamed("component_id", "before"), "operator_id").where(
-            F.col("component_id") != F.col("before")
-        )
-        if changed.isEmpty():
-            labels = updated
+        other = labels.withColumnRenamed("operator_id", "other")
+        labels = links.join(other, "other").groupBy("operator_id").agg(F.min("component_id").alias("component_id")).checkpoint(eager=True)
+        total = labels.agg(F.sum("component_id")).first()[0]
+        if total == before:
             break
-        labels = updated
+        before = total
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select("operator_id", "component_id", "component_size")
 

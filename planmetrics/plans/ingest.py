@@ -115,6 +115,11 @@ def read_registry_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return _registry_part(spark, path).select(*REGISTRY_QUARANTINE_COLUMNS)
 
 
+def registry_rejects(ben: DataFrame) -> DataFrame:
+    """The quarantine columns of the registry rows without a usable operator code."""
+    return normalise_registry(ben).where(F.col("reason").isNotNull()).select(*REGISTRY_QUARANTINE_COLUMNS)
+
+
 def normalise_providers(prov: DataFrame) -> DataFrame:
     """Typed provider rows (labels untouched) plus the raw columns needed by the quarantine."""
     reason = operator_reject_reason()
@@ -143,9 +148,8 @@ def read_provider_table(spark: SparkSession, path: str) -> DataFrame:
     return _provider_part(spark, path).select(*PROVIDER_TABLE_COLUMNS)
 
 
-def read_provider_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    t = _provider_part(spark, path)
-    return t.select(
+def _quarantined_providers(rows: DataFrame) -> DataFrame:
+    return rows.select(
         F.col("plan_id").alias("id_plano"),
         "raw_operator",
         F.col("contract_class").alias("contratacao"),
@@ -156,3 +160,13 @@ def read_provider_quarantine(spark: SparkSession, path: str) -> DataFrame:
         F.col("municipality").alias("cd_municipio"),
         "reason",
     )
+
+
+def provider_rejects(prov: DataFrame) -> DataFrame:
+    """The plan-provider rows without a usable operator code, and why they are rejected."""
+    return _quarantined_providers(normalise_providers(prov).where(F.col("reason").isNotNull()))
+
+
+def read_provider_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine written by :func:`ingest_providers`."""
+    return _quarantined_providers(_provider_part(spark, path))

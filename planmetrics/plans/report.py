@@ -196,10 +196,12 @@ def kpi_cards(report: DataFrame, baseline: DataFrame | None = None) -> DataFrame
     else:
         ref = kpi_rows(baseline).select("operator_id", "indicator", F.col("value").alias("reference"))
         compared = current.join(ref, ["operator_id", "indicator"], "left")
+    return _with_delta(compared)
+
+
+def _with_delta(cards: DataFrame) -> DataFrame:
     delta = F.try_divide(F.col("value") - F.col("reference"), F.col("reference"))
-    return compared.select(
-        "operator_id", "indicator", "value", "unit", "reference", delta.cast("double").alias("relative_delta")
-    )
+    return cards.select("operator_id", "indicator", "value", "unit", "reference", delta.cast("double").alias("relative_delta"))
 
 
 def kpi_cards_vs_previous_month(
@@ -208,12 +210,26 @@ def kpi_cards_vs_previous_month(
     month: int,
     as_of: _dt.date | str | None = C.DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Cards of every operator for ``month``, compared with the month before."""
+    """Cards of every operator for ``month``, compared with the month before.
+
+    The indicators of both months are brought into one row per operator, so
+    each input is read once and no join is needed.
+    """
     previous = C.shift_month(month, -1)
     both = monthly_operator_report(ben, prov, [month, previous], as_of=as_of)
-    current = both.where(F.col("ref_month") == month).drop("ref_month")
-    baseline = both.where(F.col("ref_month") == previous).drop("ref_month")
-    return kpi_cards(current, baseline)
+    values = F.struct(*[F.col(name).cast("double").alias(name) for name, _ in KPI_CARDS])
+    pairs = both.groupBy("operator_id").agg(
+        F.max(F.when(F.col("ref_month") == month, values)).alias("now"),
+        F.max(F.when(F.col("ref_month") == previous, values)).alias("before"),
+    )
+    cards = [
+        F.struct(
+            F.lit(name).alias("indicator"), F.col("now")[name].alias("value"), F.lit(unit).alias("unit"),
+            F.col("before")[name].alias("reference"),
+        )
+        for name, unit in KPI_CARDS
+    ]
+    return _with_delta(pairs.where(F.col("now").isNotNull()).select("operator_id", F.inline(F.array(*cards))))
 
 
 def chosen_operator(operator_list: DataFrame, position: int) -> DataFrame:

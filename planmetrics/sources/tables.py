@@ -1,30 +1,36 @@
-"""Folder-level helpers for tables kept as versions under one folder."""
+"""Tables built from loads: every load is written once, to a folder of its own.
 
-from __future__ import annotations
+A load's folder is ``<table>/<name>/<attempt>``. Spark marks a finished write
+with ``_SUCCESS``; what a killed write leaves behind has no mark and is never
+read. Nothing is replaced or removed, so readers and restarts are safe at any
+time.
+"""
 
-from pyspark.sql import SparkSession
+from __future__ import annotations
 
+import uuid
 
-def _fs_path(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def table_has_data(spark: SparkSession, path: str) -> bool:
-    """True when a folder exists and holds at least one entry."""
-    p, fs = _fs_path(spark, path)
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
+def finished_loads(spark: SparkSession, table: str) -> dict[str, str]:
+    """Folder of every finished load by its name; of two finished attempts, the first by name."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/*/*/_SUCCESS")
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    loads: dict[str, str] = {}
+    for folder in sorted(m.getPath().getParent().toString() for m in marks):
+        loads.setdefault(folder.rsplit("/", 2)[1], folder)
+    return loads
 
 
-def version_path(table: str, version: int) -> str:
-    """Folder of one version of a versioned table."""
-    return f"{table}/version={version:012d}"
+def add_load(spark: SparkSession, table: str, name: str, rows: DataFrame) -> None:
+    """Write ``rows`` as load ``name``; a load that is already there stays as it is."""
+    if name not in finished_loads(spark, table):
+        rows.write.parquet(f"{table}/{name}/{uuid.uuid4().hex}")
 
 
-def table_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions present under a versioned table folder, ascending."""
-    p, fs = _fs_path(spark, table)
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+def read_loads(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of all finished loads; no rows where there are none."""
+    folders = list(finished_loads(spark, table).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -3,7 +3,7 @@
 from planmetrics.operators.current_state import read_current_state, upsert_load
 from planmetrics.streaming.registry_streams import (
     LATE_LIMIT_DAYS,
-    merge_distinct_rows,
+    append_distinct_rows,
     monthly_on_time_counts,
     on_time,
     read_dedup_table,
@@ -17,7 +17,7 @@ from planmetrics.streaming.registry_streams import (
 
 __all__ = [
     "LATE_LIMIT_DAYS",
-    "merge_distinct_rows",
+    "append_distinct_rows",
     "monthly_on_time_counts",
     "on_time",
     "read_current_state",

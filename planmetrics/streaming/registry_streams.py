@@ -20,7 +20,7 @@ from planmetrics.functions import columns as C
 from planmetrics.operators.current_state import upsert_load
 from planmetrics.operators.measures import age_measures, registry_keys
 from planmetrics.sources.readers import REGISTRY_COLUMNS, REGISTRY_SCHEMA
-from planmetrics.sources.tables import table_has_data
+from planmetrics.sources.tables import add_load, finished_loads, read_loads
 
 LATE_LIMIT_DAYS = 60
 
@@ -113,73 +113,58 @@ def start_monthly_late(
     return q1, q2
 
 
-def start_current_state(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge every micro-batch into a keyed table of latest records.
+def start_current_state(
+    stream: DataFrame, table: str, checkpoint: str, name: str = "registry", available_now: bool = True
+) -> StreamingQuery:
+    """Add every micro-batch to a keyed table of latest records.
 
-    Batch ``k`` reads version ``k-1`` of the table, merges the batch with the
-    latest-record rule, and writes version ``k``. A batch replayed after a
-    restart reads the same previous version and rewrites the same version, so
-    replays change nothing, and the rule itself keeps an older record from
-    replacing a newer one whatever the arrival order.
+    A batch writes only its own latest records, as load ``<name>-<batch>``; a
+    batch replayed after a restart finds its load there and leaves it. Give
+    each stream that feeds the same table, and each new ``checkpoint``, its own
+    ``name``.
     """
     spark = stream.sparkSession
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_load(spark, table, batch, version=batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        upsert_load(spark, table, batch, f"{name}-{batch_id:012d}")
 
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
-def merge_distinct_rows(spark: SparkSession, output: str, rows: DataFrame) -> None:
-    """Fold a set of registry rows into the clean table at ``output``, each distinct row once.
+def append_distinct_rows(spark: SparkSession, table: str, rows: DataFrame, name: str) -> None:
+    """Append the distinct registry ``rows`` that the clean table does not hold yet, as load ``name``.
 
-    Rows equal in every column share their ``source_file``, so the clean table
-    is partitioned by ``source_file`` and serves as the dedup state itself:
-    only the folders of the source files in ``rows`` are read back (partition
-    pruning; a file seen for the first time has none), unioned with ``rows``,
-    made distinct and written back in place of just those folders (dynamic
-    partition overwrite). Applying the same rows again rewrites the same
-    content. Before the write, rows are range-partitioned on (file,
-    beneficiary), so a task covers a contiguous slice of one or two files and
-    a large file is spread over many tasks.
+    Equal rows share their ``source_file``, and loads are sorted by it, so only
+    the stored row groups within the range of source files in ``rows`` are read
+    back. Stored rows are never written again, and a load that is already there
+    stays as it is.
     """
-    columns = [n for n, _ in REGISTRY_COLUMNS]
-    rows = rows.select(*columns)
-    files = [r[0] for r in rows.select("source_file").distinct().collect()]
-    if not files:
+    if name in finished_loads(spark, table):
         return
-    # Only folders of these files are replaced once the table holds data.
-    overwrite = "static"
-    if table_has_data(spark, output):
-        stored = spark.read.parquet(output).where(F.col("source_file").isin(files)).select(*columns)
-        rows = rows.unionByName(stored)
-        overwrite = "dynamic"
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        rows.distinct()
-        .repartitionByRange(n, "source_file", "bene_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy("source_file")
-        .parquet(output)
-    )
+    rows = rows.select(*[n for n, _ in REGISTRY_COLUMNS])
+    low, high = rows.agg(F.min("source_file"), F.max("source_file")).first()
+    same_files = F.col("source_file").isNull() | F.col("source_file").between(F.lit(low), F.lit(high))
+    new = rows.subtract(read_loads(spark, table, REGISTRY_SCHEMA).where(same_files))
+    add_load(spark, table, name, new.repartitionByRange("source_file", "bene_id").sortWithinPartitions("source_file", "bene_id"))
 
 
-def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_dedup(
+    stream: DataFrame, output: str, checkpoint: str, name: str = "registry", available_now: bool = True
+) -> StreamingQuery:
     """Keep ``output`` holding each distinct registry row once, whenever its copies arrive.
 
-    Each micro-batch is folded in with :func:`merge_distinct_rows`; nothing
-    accumulates in the stream's state, and a batch replayed after a restart
-    rewrites the same folders with the same rows.
+    Each micro-batch appends its new rows with :func:`append_distinct_rows`;
+    nothing accumulates in the stream's state. Streams that feed the same
+    table must run one after the other, each under its own ``name``.
     """
     spark = stream.sparkSession
-    return _start(
-        stream.writeStream.foreachBatch(lambda batch, batch_id: merge_distinct_rows(spark, output, batch)),
-        checkpoint,
-        available_now,
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_distinct_rows(spark, output, batch, f"{name}-{batch_id:012d}")
+
+    return _start(stream.writeStream.foreachBatch(append), checkpoint, available_now)
 
 
 def read_dedup_table(spark: SparkSession, output: str) -> DataFrame:
     """The clean registry rows written by :func:`start_dedup`."""
-    return spark.read.parquet(output).select(*[n for n, _ in REGISTRY_COLUMNS])
+    return read_loads(spark, output, REGISTRY_SCHEMA)

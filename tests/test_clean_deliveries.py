@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from planmetrics.functions.columns import parse_code
+from planmetrics.operators.quality import data_quality_profile
 from planmetrics.plans import ingest
 from planmetrics.sources import load_providers, load_registry
 from tests.conftest import tables_dir
@@ -20,3 +21,9 @@ def test_loads_without_rejected_or_any_rows(spark, scratch):
 def test_a_code_followed_by_a_new_line_is_no_number(spark):
     rows = spark.createDataFrame([("3695\n",), (" 3695 ",)], "code string")
     assert [r[0] for r in rows.select(parse_code("code")).collect()] == [None, 3695]
+
+
+def test_an_empty_table_has_a_profile_row_per_column(spark):
+    ben, prov = (load(spark, tables_dir("sf0.001")).limit(0) for load in (load_registry, load_providers))
+    found = data_quality_profile(ben, prov).collect()
+    assert len(found) == len(ben.columns) + len(prov.columns) and {r["row_count"] for r in found} == {0}

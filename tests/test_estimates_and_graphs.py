@@ -15,6 +15,7 @@ from planmetrics.functions import columns as C
 from planmetrics.operators import breakdowns as B
 from planmetrics.operators import models as ML
 from planmetrics.operators import network as N
+from planmetrics.operators.churn import plan_changes
 from planmetrics.operators.ranking import global_positions
 from planmetrics.operators.sampling import audit_sample_per_operator
 from planmetrics.plans.report import all_operator_report
@@ -189,13 +190,23 @@ def test_cancellation_model_is_calibrated_on_the_tables(spark):
     assert risk.count() == features.where("active").count()
 
 
-def test_plan_changes_same_for_hot_beneficiaries(spark):
-    from planmetrics.operators.churn import plan_changes
-
-    ben = load_registry(spark, tables_dir("odd"))
-    as_cold = as_sorted(plan_changes(ben))
-    as_hot = as_sorted(plan_changes(ben, hot_record_limit=1))
-    assert as_cold == as_hot and len(as_cold) > 0
+def test_plan_changes_follow_one_order_across_days_and_months(spark):
+    # Made-up records for the test: many of one beneficiary, several a day, with copies and missing plans.
+    rows = []
+    for i in range(400):
+        load = dt.datetime(2024, 1 + i // 200, 1 + i % 7, i % 24)
+        rows.append((1 + i % 2 * (i % 3), 202301 + i // 150, f"f{i % 5}.csv", f"{1 + i % 4:06d}", "F", "1990", None, "SP", "355030", None if i % 11 == 0 else i * i % 6, load))
+    rows += rows[::3]
+    order = lambda r: (r[1], r[10], r[2], r[9] is None, r[9] or 0, r[3])
+    changes, people = defaultdict(int), defaultdict(set)
+    for person in {r[0] for r in rows}:
+        own = sorted({r for r in rows if r[0] == person}, key=order)
+        for before, now in zip(own, own[1:]):
+            if None not in (before[9], now[9]) and before[9] != now[9]:
+                changes[int(now[3])] += 1
+                people[int(now[3])].add(person)
+    got = {r["operator_id"]: (r["changes"], r["beneficiaries"]) for r in plan_changes(spark.createDataFrame(rows, REGISTRY_SCHEMA)).collect()}
+    assert got == {op: (n, len(people[op])) for op, n in changes.items()} and len(got) == 4
 
 
 def test_approx_hospitals_zero_without_codes(spark):

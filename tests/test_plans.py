@@ -25,6 +25,12 @@ def test_month_filter_reaches_the_scan(spark):
     assert "PushedFilters: [In(ref_month" in plan or "PushedFilters: [IsNotNull(ref_month), In(ref_month" in plan
 
 
+def test_monthly_cards_scan_each_table_once(spark):
+    d = tables_dir("sf0.001")
+    plan = executed_plan(R.kpi_cards_vs_previous_month(load_registry(spark, d), load_providers(spark, d), 202312))
+    assert plan.count("beneficiaries.parquet") == plan.count("plan_providers.parquet") == 1
+
+
 def test_latest_record_and_sample_limit_before_the_shuffle(spark):
     ben = load_registry(spark, tables_dir("sf0.001"))
     for df in (CS.registry_current_state(ben), audit_sample_per_operator(ben, n=5)):

@@ -12,6 +12,7 @@ from planmetrics.operators.current_state import (
     current_state_view,
     latest_records,
     merge_latest,
+    merge_loads,
     read_current_state,
     registry_current_state,
     upsert_load,
@@ -19,7 +20,7 @@ from planmetrics.operators.current_state import (
 from planmetrics.operators.measures import registry_keys
 from planmetrics.sources import load_registry
 from planmetrics.streaming import (
-    merge_distinct_rows,
+    append_distinct_rows,
     monthly_on_time_counts,
     read_dedup_table,
     registry_stream,
@@ -119,24 +120,43 @@ def test_upserts_in_any_order_equal_one_merge(spark):
     assert_same_rows(rows(current_state_view(replayed)), expected, rel=0.0)
 
 
-def test_versioned_upserts_in_any_order_and_replayed(spark, scratch):
+def leave_unfinished(table, name, ben):
+    """What a killed write leaves: data files without the mark of a finished one."""
+    ben.write.parquet(os.path.join(table, name, "0"))
+    os.remove(os.path.join(table, name, "0", "_SUCCESS"))
+
+
+def test_loads_in_any_order_replayed_or_killed_give_one_state(spark, scratch):
     ben = load_registry(spark, tables_dir("sf0.001"))
-    table = os.path.join(scratch, "current")
-    for m in [202309, 202302, 202312, 202301, 202305, 202311, 202303, 202304, 202306, 202307, 202308, 202310]:
-        upsert_load(spark, table, ben.where(F.col("ref_month") == m))
-    last = upsert_load(spark, table, ben.where(F.col("ref_month") == 202305))
-    assert last == 12
-    assert_same_rows(rows(read_current_state(spark, table)), rows(registry_current_state(ben)), rel=0.0)
+    table, merged = os.path.join(scratch, "current"), os.path.join(scratch, "merged")
+    assert read_current_state(spark, table).count() == 0
+    leave_unfinished(table, "202302", ben.limit(3))
+    for m in [202309, 202302, 202312, 202301, 202305, 202311, 202303, 202304, 202306, 202307, 202308, 202310, 202305]:
+        upsert_load(spark, table, ben.where(F.col("ref_month") == m), str(m))
+    expected = rows(registry_current_state(ben))
+    assert_same_rows(rows(read_current_state(spark, table)), expected, rel=0.0)
+    merge_loads(spark, table, merged)
+    assert_same_rows(rows(read_current_state(spark, merged)), expected, rel=0.0)
+
+
+def test_a_second_stream_adds_to_the_same_state(spark, scratch):
+    d = tables_dir("sf0.001")
+    table = os.path.join(scratch, "table")
+    for name, months in (("a", [202301, 202302]), ("b", [202303])):
+        split_by_month(d, os.path.join(scratch, name), months)
+        stream = registry_stream(spark, os.path.join(scratch, name), max_files_per_trigger=1)
+        start_current_state(stream, table, os.path.join(scratch, f"progress-{name}"), name).awaitTermination()
+    expected = registry_current_state(load_registry(spark, d).where("ref_month <= 202303"))
+    assert_same_rows(rows(read_current_state(spark, table)), rows(expected), rel=0.0)
 
 
-def test_dedup_merge_is_idempotent_and_absorbs_redelivered_files(spark, scratch):
+def test_appended_rows_stay_distinct_over_replays_and_split_files(spark, scratch):
     ben = load_registry(spark, tables_dir("odd"))
-    out = os.path.join(scratch, "clean")
-    january = ben.where(F.col("ref_month") == 202301)
-    february = ben.where(F.col("ref_month") == 202302)
-    merge_distinct_rows(spark, out, january)
-    merge_distinct_rows(spark, out, january)
-    merge_distinct_rows(spark, out, february)
-    merge_distinct_rows(spark, out, february.unionByName(january))
+    table = os.path.join(scratch, "clean")
+    january, february = (ben.where(F.col("ref_month") == m) for m in (202301, 202302))
+    leave_unfinished(table, "1", january.limit(5))
+    half = january.where("bene_id % 2 = 0")
+    for name, part in (("1", half), ("1", half), ("2", january), ("3", february.limit(0)), ("4", february.unionByName(january))):
+        append_distinct_rows(spark, table, part, name)
     expected = rows(january.unionByName(february).distinct())
-    assert_same_rows(rows(read_dedup_table(spark, out)), expected, rel=0.0)
+    assert_same_rows(rows(read_dedup_table(spark, table)), expected, rel=0.0)
