@@ -113,6 +113,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", sample_per_label: int = 1200,
     """
     rows = labelled.select(F.col(key).alias("key"), "text", F.col("toxic").cast("int").alias("toxic"))
     sample = sample_per_class(rows.where("text is not null and toxic in (0, 1)"), "key", "toxic", sample_per_label)
+    prior = rows.where("text is not null and toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
     table = sample.toArrow().sort_by("key")
     table = table.filter(pa.array(_first_of_copies(table.column("text")), pa.bool_()))
     labels = table.column("toxic").to_numpy().astype(bool)
@@ -168,7 +169,8 @@ def fit(labelled: DataFrame, key: str = "doc_id", sample_per_label: int = 1200,
     weight[kept] = fitted[1:]
     model = ToxicityModel(weight, base, moves, np.zeros(3))
     z = _summary(marginals(weight[features].sum(1) + base, chains, moves), doc_rows)
-    share = np.where(labels, 0.5 / toxic_docs, 0.5 / max(clean_docs, 1)) * len(labels)
+    # Both labels weigh as in all labelled rows, not as in the sample.
+    share = np.where(labels, prior / toxic_docs, (1 - prior) / max(clean_docs, 1)) * len(labels)
     for _ in range(30):  # Newton steps of a small logistic regression
         p = 1 / (1 + np.exp(-np.clip(z @ model.score, -30, 30)))
         curve = (z * (share * p * (1 - p))[:, None]).T @ z + np.eye(3)
