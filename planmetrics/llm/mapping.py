@@ -9,6 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from planmetrics.sources.workspace import new_work_dir
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a compressed table under the checkpoint folder and read again, which cuts their lineage."""
+    folder = new_work_dir(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
 
 def map_texts(
     docs: DataFrame,

@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planmetrics.llm.mapping import map_texts
+from planmetrics.llm.mapping import map_texts, stored
 from planmetrics.llm.text_arrays import ByteHashes, mix, text_blocks
-from planmetrics.sources.workspace import checkpoint_root
 
 PIECES_PER_TASK = 8_000
 _PLACE = np.uint64((1 << 24) - 1)
@@ -84,7 +83,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gra
     out of ``kept``. Strings are judged on the input, and overlapping
     occurrences count. Null texts count as empty.
     """
-    checkpoint_root(docs.sparkSession)
     keyed = docs.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.md5("text"))
 
     def find(texts: pa.Array) -> list[pa.Array]:
@@ -96,7 +94,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gra
         return [pa.array(found, pa.list_(pa.int64()))]
 
     members = map_texts(keyed, ["id", "digest"], "anchors array<long>", find)
-    texts = members.groupBy("digest").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.first("anchors").alias("anchors")).checkpoint()
+    texts = members.groupBy("digest").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.first("anchors").alias("anchors"))
+    texts = stored(texts, "repeated_strings_texts")
     pairs = F.transform(F.sequence(F.lit(0), (F.size("anchors") / 2 - 1).cast("int")), lambda i: F.struct(F.get("anchors", 2 * i).alias("at"), F.get("anchors", 2 * i + 1).alias("key")))
     held = texts.where(F.size("anchors") > 0).select("text_id", F.inline(pairs))
     often = held.groupBy("key").count().where("count > 1").select("key")
@@ -110,20 +109,23 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gra
             out.append([{"at": max(0, a - before), "lead": a - max(0, a - before), "piece": data[max(0, a - before) : a + length]} for a in at.as_py()])
         return [pa.array(out, pa.list_(pa.struct([("at", pa.int64()), ("lead", pa.int64()), ("piece", pa.binary())])))]
 
-    # One row stands for a text; repeated rows give equal pieces.
+    # One row stands for a text; where that row is repeated, its pieces come twice from the same place.
     chosen = keyed.select("id", "text").join(places.withColumnRenamed("text_id", "id"), "id")
     cuts = map_texts(chosen, [F.col("id").alias("text_id")], "cuts array<struct<at: long, lead: long, piece: binary>>", cut, also=[F.col("places")], rows_at_once=100)
-    cuts = cuts.select("text_id", F.inline("cuts")).distinct()
+    cuts = cuts.select("text_id", F.inline("cuts"))
     anchor = F.xxhash64(F.expr(f"substring(piece, cast(lead as int) + 1, {gram})"))
-    cuts = cuts.select("text_id", "at", "lead", "piece", anchor.alias("anchor"), F.xxhash64("piece", "lead").alias("name")).checkpoint()
-    pieces = cuts.groupBy("anchor", "name").agg(F.count("*").alias("n"), F.first("piece").alias("piece"), F.first("lead").alias("lead")).checkpoint()
+    cuts = cuts.select("text_id", "at", "lead", "piece", anchor.alias("anchor"), F.xxhash64("piece", "lead").alias("name"))
+    cuts = stored(cuts, "repeated_strings_cuts")
+    elsewhere = (F.min("text_id") < F.max("text_id")) | (F.min("at") < F.max("at"))
+    pieces = cuts.groupBy("anchor", "name").agg(elsewhere.alias("again"), F.first("piece").alias("piece"), F.first("lead").alias("lead"))
+    pieces = stored(pieces, "repeated_strings_pieces")
     tasks = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
 
     def scan(part: pd.DataFrame) -> pd.DataFrame:
         windows = repeated_windows(part.piece.tolist(), part.lead.to_numpy(), part.anchor.to_numpy(), length, gram)
         found = []
-        for starts, n, piece in zip(windows, part.n, part.piece):
-            spans = [(0, len(piece))] if n > 1 and len(piece) >= length else _joined(starts, starts + length)
+        for starts, again, piece in zip(windows, part.again, part.piece):
+            spans = [(0, len(piece))] if again and len(piece) >= length else _joined(starts, starts + length)
             found.append([{"start": a, "end": b} for a, b in spans])
         return pd.DataFrame({"anchor": part.anchor, "name": part.name, "spans": found})
 
