@@ -51,3 +51,13 @@ def operator_network_components(spark: SparkSession, tables: str) -> DataFrame:
 def hospital_network_density(spark: SparkSession, tables: str) -> DataFrame:
     """Hospitals of each operator's plans per 10,000 of its beneficiaries, by state."""
     return N.hospital_network_density(load_registry(spark, tables), load_providers(spark, tables))
+
+
+def plan_churn_by_contract_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Cancellations per operator and contract type of each beneficiary's last plan."""
+    return N.plan_churn_by_contract_type(load_registry(spark, tables), load_providers(spark, tables))
+
+
+def hospital_loss_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Beneficiaries who would lose their last hospital in the state with each hospital."""
+    return N.hospital_loss_impact(load_registry(spark, tables), load_providers(spark, tables))

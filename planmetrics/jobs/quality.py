@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
 from planmetrics.operators import quality as Q
+from planmetrics.operators.current_state import beneficiary_history as history_of
 from planmetrics.operators.current_state import read_current_state, upsert_load
 from planmetrics.plans import ingest as I
 from planmetrics.sources import (
@@ -133,3 +134,8 @@ def birth_year(spark: SparkSession, tables: str) -> DataFrame:
 def read_operator_list(spark: SparkSession, tables: str) -> DataFrame:
     """The saved operator list."""
     return load_operator_list(spark, tables)
+
+
+def beneficiary_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the periods of every beneficiary (operator, plan and status) as a table; return it."""
+    return _written(history_of(load_registry(spark, tables)), new_work_dir(spark, "beneficiary_history"))

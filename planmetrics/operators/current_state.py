@@ -37,14 +37,14 @@ def latest_first() -> list[Column]:
     ]
 
 
-def latest_records(ben: DataFrame) -> DataFrame:
-    """The winning raw record of each beneficiary.
+def latest_records(ben: DataFrame, by: tuple[str | Column, ...] = ("bene_id",)) -> DataFrame:
+    """The winning raw record of each beneficiary, or of each value of ``by``.
 
     ``row_number() ... = 1`` lets Spark insert a partial per-key limit before the
     shuffle (window group limit), so each task ships at most one record per
     beneficiary it has seen.
     """
-    w = Window.partitionBy("bene_id").orderBy(*latest_first())
+    w = Window.partitionBy(*by).orderBy(*latest_first())
     return ben.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -94,3 +94,17 @@ def merge_loads(spark: SparkSession, table: str, merged: str, name: str = "merge
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:
     """Typed current-state rows of a keyed table; no rows before its first load."""
     return current_state_view(read_latest_records(spark, table))
+
+
+def beneficiary_history(ben: DataFrame) -> DataFrame:
+    """Periods with the same operator, plan and status of every beneficiary.
+
+    Each month counts with its latest record. A period starts in ``valid_from``
+    and no longer holds from ``valid_to`` on, which is null for the last one.
+    """
+    monthly = latest_records(ben, ("bene_id", "ref_month")).select(
+        "bene_id", "ref_month", F.struct(C.operator_code().alias("operator_id"), F.col("cd_plano").alias("plan_id"), C.is_active().alias("active")).alias("state")
+    )
+    months = Window.partitionBy("bene_id").orderBy("ref_month")
+    starts = monthly.withColumn("_before", F.lag("state").over(months)).where(~F.col("state").eqNullSafe(F.col("_before")))
+    return starts.select("bene_id", F.col("ref_month").alias("valid_from"), F.lead("ref_month").over(months).alias("valid_to"), "state.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
@@ -188,3 +188,45 @@ def hospital_network_density(ben: DataFrame, prov: DataFrame) -> DataFrame:
     both = people.join(hospitals, ["operator_id", "sg_uf"], "full").fillna(0, subset=["beneficiaries", "hospitals"])
     density = F.try_divide(F.col("hospitals") * F.lit(10_000), F.col("beneficiaries"))
     return both.select("operator_id", "sg_uf", "beneficiaries", "hospitals", density.cast("double").alias("hospitals_per_10k"))
+
+
+def plan_churn_by_contract_type(ben: DataFrame, prov: DataFrame) -> DataFrame:
+    """Cancelled beneficiaries per operator and contract type of the last plan each of them had.
+
+    A plan's type is the most frequent canonical one of its labels (ties: the
+    alphabetically first), ``unknown`` without any. Operator and status come
+    from the latest record; where that has no plan, the latest record with one
+    gives the plan.
+    """
+    # At most two records of a beneficiary are left: the latest with a plan and the latest without.
+    candidates = latest_records(ben, ("bene_id", F.col("cd_plano").isNull()))
+    candidates = candidates.withColumn("plan", F.max("cd_plano").over(Window.partitionBy("bene_id")))
+    latest = latest_records(candidates).select("plan", C.operator_code().alias("operator_id"), (~C.is_active()).alias("gone"))
+    counts = latest.where(F.col("operator_id").isNotNull()).groupBy("operator_id", "plan").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("gone").alias("n_gone")
+    )
+    labels = prov.where(F.col("de_tipo_contratacao").isNotNull()).groupBy(
+        F.col("id_plano").alias("plan"), C.contract_category().alias("kind")
+    ).agg((-F.count(F.lit(1))).alias("neg_n"))
+    kinds = labels.groupBy("plan").agg(F.min(F.struct("neg_n", "kind"))["kind"].alias("kind"))
+    g = counts.join(kinds, "plan", "left").groupBy("operator_id", F.coalesce("kind", F.lit("unknown")).alias("contract_type")).agg(
+        F.sum("n").alias("beneficiaries"), F.sum("n_gone").alias("cancelled")
+    )
+    return g.withColumn("cancelled_pct", C.percent("cancelled", "beneficiaries"))
+
+
+def hospital_loss_impact(ben: DataFrame, prov: DataFrame) -> DataFrame:
+    """Per hospital: active beneficiaries it serves in their state, and those that no other hospital of their plan serves there.
+
+    Beneficiaries are counted per plan and state before they meet the plan's hospitals there.
+    """
+    latest = latest_records(ben).where(C.is_active()).groupBy("cd_plano", "sg_uf").agg(F.count(F.lit(1)).alias("n"))
+    networks = prov.where(F.col("cd_cnes").isNotNull()).groupBy(F.col("id_plano").alias("cd_plano"), "sg_uf").agg(
+        F.collect_set("cd_cnes").alias("hospitals")
+    )
+    served = latest.join(networks, ["cd_plano", "sg_uf"]).withColumn("only", F.size("hospitals") == 1)
+    return served.select("cd_plano", "n", "only", F.explode("hospitals").alias("cd_cnes")).groupBy("cd_cnes").agg(
+        F.sum("n").alias("beneficiaries"),
+        F.sum(F.when(F.col("only"), F.col("n")).otherwise(0)).alias("left_without"),
+        F.count_distinct(F.when(F.col("only"), F.col("cd_plano"))).alias("affected_plans"),
+    )
