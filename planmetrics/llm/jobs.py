@@ -27,7 +27,7 @@ def toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score and offending spans of every document, learned on four of five folds."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     labels = _table(spark, tables, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    model = toxic_spans.fit(docs.where(fold("doc_id", 5) != 0).join(labels, "doc_id"))
+    model = toxic_spans.fit(docs, labels)
     held_out = (fold("doc_id", 5) == 0).alias("held_out")
     return toxic_spans.score(docs, model, ["doc_id", held_out]).select("doc_id", "held_out", "score", "predicted", "spans")
 

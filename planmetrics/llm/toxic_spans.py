@@ -105,15 +105,19 @@ def _first_of_copies(texts: pa.ChunkedArray) -> np.ndarray:
     return first
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", sample_per_label: int = 1200, steps: int = 30) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0/1) of the rows given; nulls are left out.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample_per_label: int = 1200, steps: int = 30) -> ToxicityModel:
+    """Learn from the ``text`` of ``docs`` and the ``toxic`` mark (0/1) that ``labels`` gives their ``key``.
 
     Fitted on about ``sample_per_label`` whole texts of each label, gathered on
-    the driver. Without toxic rows every score is low.
+    the driver: keys are chosen among the labels first, so no other text moves.
+    Nulls are left out, repeated keys count once, as toxic if any of their labels
+    says so. Without toxic rows every score is low.
     """
-    rows = labelled.select(F.col(key).alias("key"), "text", F.col("toxic").cast("int").alias("toxic"))
-    sample = sample_per_class(rows.where("text is not null and toxic in (0, 1)"), "key", "toxic", sample_per_label)
-    prior = rows.where("text is not null and toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
+    marks = labels.select(F.col(key).alias("key"), F.col("toxic").cast("int").alias("toxic")).where("key is not null and toxic in (0, 1)")
+    prior = marks.agg(F.avg("toxic")).first()[0]
+    chosen = sample_per_class(marks, "key", "toxic", sample_per_label).groupBy("key").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select(F.col(key).alias("key"), "text").where("text is not null")
+    sample = texts.join(F.broadcast(chosen), "key").groupBy("key", "toxic").agg(F.min("text").alias("text"))
     table = sample.toArrow().sort_by("key")
     table = table.filter(pa.array(_first_of_copies(table.column("text")), pa.bool_()))
     labels = table.column("toxic").to_numpy().astype(bool)
