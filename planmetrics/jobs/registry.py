@@ -206,3 +206,13 @@ def elderly_share(spark: SparkSession, tables: str) -> DataFrame:
     """Elderly share per operator, showing the divide-then-multiply percentage."""
     bands = M.registry_profile(load_registry(spark, tables)).where(F.col("operator_id").isNotNull())
     return bands.select("operator_id", C.percent("elderly_count", "beneficiary_count").alias("elderly_pct"))
+
+
+def registry_month_over_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Beneficiaries gained and lost by every operator between consecutive months."""
+    return H.registry_month_over_month(load_registry(spark, tables))
+
+
+def retention_by_entry_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of every operator's entrants of a month that it still insures in each later month."""
+    return H.retention_by_entry_month(load_registry(spark, tables))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planmetrics.functions import columns as C
+from planmetrics.operators.current_state import latest_records
 from planmetrics.sources.readers import REGISTRY_COLUMNS
 
 REGISTRY_COLUMN_NAMES = tuple(name for name, _ in REGISTRY_COLUMNS)
@@ -132,3 +133,80 @@ def late_correction_impact(ben: DataFrame, correction_suffix: str = "_retif.csv"
         C.percent("correction_rows", "regular_rows").alias("change_pct"),
         "max_delay_days",
     )
+
+
+def insured_periods(ben: DataFrame) -> DataFrame:
+    """Periods in which the latest record of a beneficiary is active with a readable operator.
+
+    The beneficiary belongs to ``operator_id`` from month ``valid_from`` until
+    before ``valid_to``, which is null for a period that still lasts.
+    """
+    monthly = latest_records(ben.where("ref_month IS NOT NULL"), ("bene_id", "ref_month")).select(
+        "bene_id", "ref_month", F.when(C.is_active(), C.operator_code()).alias("operator_id")
+    )
+    months = Window.partitionBy("bene_id").orderBy("ref_month")
+    before = monthly.withColumn("_before", F.lag("operator_id").over(months))
+    changes = before.where(~F.col("operator_id").eqNullSafe(F.col("_before")))
+    periods = changes.select("bene_id", "operator_id", F.col("ref_month").alias("valid_from"), F.lead("ref_month").over(months).alias("valid_to"))
+    return periods.where("operator_id IS NOT NULL")
+
+
+def _moves(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Periods that begin (``gained``) and end (``lost``) in each month, per ``keys``."""
+    begins, ends = (
+        F.struct(F.col(month).alias("ref_month"), F.lit(1 - end).cast("long").alias("gained"), F.lit(end).cast("long").alias("lost"))
+        for month, end in (("valid_from", 0), ("valid_to", 1))
+    )
+    moves = periods.select(*keys, F.inline(F.array(begins, ends))).where("ref_month IS NOT NULL")
+    return moves.groupBy(*keys, "ref_month").agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
+
+
+def _in_every_month(groups: DataFrame, first: str, moves: DataFrame, months: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group and month from ``first`` on, with its moves and its running ``current_count``.
+
+    Only counts are joined here: ``months`` has one row per month.
+    """
+    rows = groups.join(F.broadcast(months), F.col("ref_month") >= F.col(first)).join(moves, [*keys, "ref_month"], "left")
+    rows = rows.fillna(0, ["gained", "lost"])
+    so_far = Window.partitionBy(*keys).orderBy("ref_month")
+    return rows.withColumn("current_count", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+
+
+def _months(ben: DataFrame) -> DataFrame:
+    return ben.select("ref_month").where("ref_month IS NOT NULL").distinct()
+
+
+def registry_month_over_month(ben: DataFrame) -> DataFrame:
+    """Beneficiaries that every operator gained and lost from one month to the next.
+
+    A beneficiary counts for the operator of its latest record up to the month,
+    while that record is active. Counts are summed up from the changes between
+    a beneficiary's monthly records, so no month needs a snapshot of its own.
+    """
+    moves = _moves(insured_periods(ben), ["operator_id"])
+    operators = moves.groupBy("operator_id").agg(F.min("ref_month").alias("_first"))
+    months = _months(ben).withColumn("_earlier", F.lag("ref_month").over(Window.orderBy("ref_month")))
+    rows = _in_every_month(operators, "_first", moves, months, ["operator_id"])
+    rows = rows.withColumn("previous_count", F.col("current_count") - F.col("gained") + F.col("lost"))
+    rows = rows.where("_earlier IS NOT NULL AND (previous_count > 0 OR current_count > 0)")
+    return rows.select("ref_month", "operator_id", "previous_count", "gained", "lost", "current_count")
+
+
+def retention_by_entry_month(ben: DataFrame) -> DataFrame:
+    """Share of the beneficiaries who entered an operator in the same month that it still insures in each later one.
+
+    A beneficiary enters an operator with its first row there. Who cancels and
+    comes back is retained again from then on.
+    """
+    keys = ["operator_id", "entry_month"]
+    rows = ben.select("bene_id", "ref_month", C.operator_code().alias("operator_id")).where("operator_id IS NOT NULL AND ref_month IS NOT NULL")
+    entries = rows.groupBy("bene_id", "operator_id").agg(F.min("ref_month").alias("entry_month"))
+    periods = insured_periods(ben).alias("p").join(
+        entries.alias("e"), F.col("p.bene_id").eqNullSafe(F.col("e.bene_id")) & (F.col("p.operator_id") == F.col("e.operator_id"))
+    ).select("p.operator_id", "entry_month", "valid_from", "valid_to")
+    entered = entries.groupBy(*keys).agg(F.count(F.lit(1)).alias("entered"))
+    rows = _in_every_month(entered, "entry_month", _moves(periods, keys), _months(ben), keys)
+    month_number = lambda c: F.floor(F.col(c) / 100) * 12 + F.col(c) % 100
+    since = (month_number("ref_month") - month_number("entry_month")).cast("int").alias("months_since_entry")
+    rows = rows.withColumnRenamed("current_count", "retained")
+    return rows.select(*keys, "ref_month", since, "entered", "retained", C.percent("retained", "entered").alias("retention_pct"))
