@@ -136,9 +136,8 @@ def operator_indicator_ranks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def operator_profile_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """K-means peer groups of operators with registry rows, on their four indicators."""
-    report = R.all_operator_report(*_inputs(spark, tables))
-    return _clusters(report.where("beneficiary_count > 0"))
+    """K-means peer groups of operators on their four indicators; no group for those without registry rows."""
+    return _clusters(R.all_operator_report(*_inputs(spark, tables)))
 
 
 def kpi_cards(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,13 +30,20 @@ def operator_profile_clusters(report: DataFrame, k: int = 4, seed: int = 7) -> D
     Ratios are heavy-tailed (ageing indexes run into the thousands), so each is
     taken as ``log1p`` and standardised; a missing ratio gets the column mean.
     The output keeps the raw indicators next to the cluster number and the
-    distance to the cluster centre in the scaled space.
+    distance to the cluster centre in the scaled space. Operators without
+    beneficiaries have no profile: their cluster and distance are null.
     """
+    has_profile = F.coalesce(F.col("beneficiary_count") > 0, F.lit(False)).alias("_has_profile")
     logged = report.select(
-        "operator_id", *PROFILE_FEATURES, *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"_l_{c}") for c in PROFILE_FEATURES]
+        "operator_id", has_profile, *PROFILE_FEATURES, *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"_l_{c}") for c in PROFILE_FEATURES]
     )
     checkpoint_root(report.sparkSession)
     logged = logged.checkpoint(eager=True)  # the fits below each read it; never recompute the report
+    profiles = logged.where("_has_profile")
+    nothing = [F.lit(None).cast("int").alias("cluster"), *PROFILE_FEATURES, F.lit(None).cast("double").alias("distance")]
+    others = logged.where("NOT _has_profile").select("operator_id", *nothing)
+    if profiles.isEmpty():
+        return others
     inputs = [f"_l_{c}" for c in PROFILE_FEATURES]
     imputed = [f"_i_{c}" for c in PROFILE_FEATURES]
     pipeline = Pipeline(
@@ -47,9 +54,9 @@ def operator_profile_clusters(report: DataFrame, k: int = 4, seed: int = 7) -> D
             KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=20),
         ]
     )
-    model: PipelineModel = pipeline.fit(logged)
+    model: PipelineModel = pipeline.fit(profiles)
     centres = model.stages[-1].clusterCenters()
-    scored = model.transform(logged)
+    scored = model.transform(profiles)
     centre_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
     arr = vector_to_array("_features")
     distance = F.sqrt(
@@ -59,7 +66,8 @@ def operator_profile_clusters(report: DataFrame, k: int = 4, seed: int = 7) -> D
             lambda acc, x: acc + x,
         )
     )
-    return scored.select("operator_id", F.col("cluster").cast("int"), *PROFILE_FEATURES, distance.alias("distance"))
+    found = scored.select("operator_id", F.col("cluster").cast("int"), *PROFILE_FEATURES, distance.alias("distance"))
+    return found.unionByName(others)
 
 
 def beneficiary_features(ben: DataFrame, prov: DataFrame, as_of: _dt.date | str | None = C.DEFAULT_AS_OF) -> DataFrame:

@@ -141,6 +141,18 @@ def test_profile_clusters_cover_every_operator_reproducibly(spark):
     assert as_sorted(again) == sorted((tuple(r) for r in rows), key=repr)
 
 
+def test_operators_without_beneficiaries_get_no_cluster(spark):
+    d = tables_dir("sf0.001")
+    ben, prov = load_registry(spark, d), load_providers(spark, d)
+    one = all_operator_report(ben, prov).where("beneficiary_count > 0").first()["operator_id"]
+    report = all_operator_report(ben.where(~F.coalesce(F.trim("cd_operadora").try_cast("int") == one, F.lit(False))), prov)
+    missing = {r["operator_id"] for r in report.where("coalesce(beneficiary_count, 0) = 0").collect()}
+    clusters = ML.operator_profile_clusters(report).collect()
+    assert len(clusters) == report.count()
+    assert {r["operator_id"] for r in clusters if r["cluster"] is None} == missing
+    assert ML.operator_profile_clusters(report.limit(0)).count() == 0
+
+
 def held_out(features, seed=11):
     train, test = features.randomSplit([0.8, 0.2], seed=seed)
     model = ML.train_cancellation_risk(train)
