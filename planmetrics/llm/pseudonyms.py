@@ -16,7 +16,7 @@ from planmetrics.llm.text_pieces import replaced
 
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}"
+PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
 SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
@@ -81,11 +81,13 @@ def pseudonym(match: Column, key: str, back: bool = False) -> Column:
     name = F.substring_index(match, "@", 1)
     email = F.concat(_characters(name, always, key, "email", back), F.substr(match, F.length(name) + 1))
 
-    # The ten digits after the country code; area and exchange codes start with 2 to 9.
+    # The ten digits after the country code; the first of the area and exchange codes stays within 0 to 1 or 2 to 9.
     national = F.transform(F.split(F.substr(digits, n - 9), ""), lambda d: F.coalesce(F.try_to_number(d, F.lit("9")), F.lit(0)).cast("long"))
-    offset = lambda i: F.when(i.isin(0, 3), 2).otherwise(0).cast("long")
-    local = permuted(F.transform(national, lambda d, i: d - offset(i)), F.transform(national, lambda d, i: 10 - offset(i)), key, "phone", back)
-    phone = _spread(match, F.concat(F.substr(digits, F.lit(1), n - 10), F.array_join(F.transform(local, lambda d, i: d + offset(i)), "")))
+    leads = lambda i: i.isin(0, 3)
+    offsets = F.transform(national, lambda d, i: F.when(leads(i) & (d > 1), 2).otherwise(0).cast("long"))
+    radices = F.transform(national, lambda d, i: F.when(~leads(i), 10).when(d > 1, 8).otherwise(2).cast("long"))
+    local = permuted(F.zip_with(national, offsets, lambda d, o: d - o), radices, key, "phone", back)
+    phone = _spread(match, F.concat(F.substr(digits, F.lit(1), n - 10), F.array_join(F.zip_with(local, offsets, lambda d, o: d + o), "")))
 
     # The issuer's digit stays, and the check digit is found anew.
     body = _characters(F.substr(digits, F.lit(1), n - 1), lambda i: i > 0, key, "card", back)
