@@ -2,10 +2,10 @@
 
 Passages are TF-IDF vectors of hashed words. A randomised singular value
 decomposition, computed by tasks over a sample of passages and the benchmark
-items, gives a small latent space. Every passage of every document is compared
-with all items there by cosine; candidates are then checked on their words: the
-longest common subsequence with the item, and with its last sentence, which
-holds the answer.
+items, gives a small latent space. Every item is compared there by cosine with
+all passages of about its own length, so that the words around a short one do
+not outweigh it. Candidates are then checked on their words: the longest common
+subsequence with the item, and with its last sentence, which holds the answer.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from planmetrics.sources.workspace import checkpoint_root
 
 BUCKETS = 1 << 14
 DIMENSIONS = 128
-STEP = 25  # words between passages; a passage has two steps
+STEP = 25  # words of the passages that the space is fitted on
+ITEMS_AT_ONCE = 1000  # bounds the cosines held at a time
 MATCH = "array<struct<item_id: long, cosine: double, overlap: double, answer: boolean>>"
 
 
@@ -39,11 +40,17 @@ def _buckets(words: Words) -> np.ndarray:
     return (words.hashes() >> np.uint64(50)).astype(np.int64)
 
 
-def _passages(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First words of all steps, and each text's range of steps."""
-    steps = -(-np.diff(rows) // STEP)
+def _passages(rows: np.ndarray, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
+    """First places of all steps, and each text's range of steps."""
+    steps = -(-np.diff(rows) // step)
     at = np.concatenate([[0], np.cumsum(steps)])
-    return np.repeat(rows[:-1], steps) + STEP * (np.arange(at[-1]) - np.repeat(at[:-1], steps)), at
+    return np.repeat(rows[:-1], steps) + step * (np.arange(at[-1]) - np.repeat(at[:-1], steps)), at
+
+
+def _length_class(words: int) -> tuple[int, int]:
+    """Words from one passage to the next, and steps in a passage, for an item of so many words: three to six steps."""
+    step = 1 << max(0, (words // 3).bit_length() - 1)
+    return step, max(1, round(words / step))
 
 
 def document_frequencies(docs: DataFrame) -> np.ndarray:
@@ -161,33 +168,55 @@ def matches(
             asked.append(hashes[a:b])
             before = stops[stops < words.start[b - 1]] if b > a else stops[:0]
             answers.append(hashes[max(a, np.searchsorted(words.start, before[-1])) : b] if len(before) else hashes[a:b])
-    shared = docs.sparkSession.sparkContext.broadcast((ids, asked, answers, _unit(np.concatenate(vectors)) if vectors else None, space.vectors))
+    near = _unit(np.concatenate(vectors)) if vectors else None
+    classes: dict[int, dict[int, list[int]]] = {}
+    for i, item in enumerate(asked):
+        if len(item):
+            step, steps = _length_class(len(item))
+            classes.setdefault(step, {}).setdefault(steps, []).append(i)
+    shared = docs.sparkSession.sparkContext.broadcast((ids, asked, answers, near, classes, np.pad(space.vectors, ((0, 1), (0, 0)))))
 
     def search(column: pa.Array) -> list[pa.Array]:
-        ids, asked, answers, near, space = shared.value
+        ids, asked, answers, near, classes, space = shared.value
         found: list[list[dict]] = [[] for _ in range(len(column))]
-        for first, data, offsets in text_blocks(column) if ids else ():
+        for first, data, offsets in text_blocks(column) if classes else ():
             words = Words(data, offsets)
-            hashes, (starts, at) = words.hashes(), _passages(words.rows)
-            if not len(starts):
+            if not len(words.start):
                 continue
-            steps = np.add.reduceat(space[_buckets(words)], starts, axis=0)
-            last = np.zeros(len(steps), bool)
-            last[at[1:][np.diff(at) > 0] - 1] = True
-            steps[:-1][~last[:-1]] += steps[1:][~last[:-1]]
-            cosine = _unit(steps) @ near.T
-            passage, item = np.nonzero(cosine >= least_cosine)
-            row = np.searchsorted(at, passage, "right") - 1
+            hashes, rows = words.hashes(), words.rows
             best: dict[tuple[int, int], tuple] = {}
-            for p, i, r in zip(passage.tolist(), item.tolist(), row.tolist()):
-                if not len(asked[i]):
-                    continue
-                region = hashes[max(starts[p] - 2 * STEP, words.rows[r]) : min(starts[p] + 4 * STEP, words.rows[r + 1])]
-                overlap = common_subsequence(asked[i], region) / len(asked[i])
-                if overlap >= with_answer:
-                    answer = common_subsequence(answers[i], region) >= with_answer * len(answers[i])
-                    if overlap >= least_overlap or answer:
-                        best[r, i] = max(best.get((r, i), ()), (overlap, float(cosine[p, i]), answer))
+            # The sums of each step are made of those of the step before; places beyond a text's end take the last row, of zeros.
+            values, which, at, size = space, np.append(_buckets(words), BUCKETS), rows, 1
+            for step in sorted(classes):
+                starts, new = _passages(at, step // size)
+                ends = np.repeat(at[1:], np.diff(new))
+                padded = np.zeros((len(starts) + 1, DIMENSIONS), np.float32)
+                for place in (starts + ahead for ahead in range(step // size)):
+                    padded[:-1] += values[which[np.where(place < ends, place, -1)]]
+                values, which, at, size = padded, np.arange(len(padded)), new, step
+                sums, ends = padded[:-1], np.repeat(at[1:], np.diff(at))
+                passages, added = sums.copy(), 1
+                for steps in sorted(classes[step]):
+                    for ahead in range(added, min(steps, len(sums))):
+                        passages[:-ahead] += sums[ahead:]
+                        beyond = np.flatnonzero(np.arange(ahead, len(sums)) >= ends[:-ahead])
+                        passages[beyond] -= sums[beyond + ahead]
+                    added, chosen = steps, np.array(classes[step][steps])
+                    norm = np.sqrt(np.einsum("ij,ij->i", passages, passages)) + 1e-9
+                    for some in np.split(chosen, range(ITEMS_AT_ONCE, len(chosen), ITEMS_AT_ONCE)):
+                        cosine = passages @ near[some].T
+                        passage, item = np.nonzero(cosine >= least_cosine * norm[:, None])
+                        row = np.searchsorted(at, passage, "right") - 1
+                        start = rows[row] + (passage - at[row]) * step
+                        close = cosine[passage, item] / norm[passage]
+                        for i, r, a, c in zip(some[item].tolist(), row.tolist(), start.tolist(), close.tolist()):
+                            n = len(asked[i])
+                            region = hashes[max(a - n, rows[r]) : min(a + steps * step + n, rows[r + 1])]
+                            overlap = common_subsequence(asked[i], region) / n
+                            if overlap >= with_answer:
+                                answer = common_subsequence(answers[i], region) >= with_answer * len(answers[i])
+                                if overlap >= least_overlap or answer:
+                                    best[r, i] = max(best.get((r, i), ()), (overlap, c, answer))
             for (r, i), (overlap, close, answer) in sorted(best.items()):
                 found[first + r].append({"item_id": ids[i], "cosine": close, "overlap": overlap, "answer": answer})
         kind = pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("overlap", pa.float64()), ("answer", pa.bool_())])
