@@ -7,12 +7,16 @@ unless it says otherwise.
 
 from __future__ import annotations
 
+import functools
+import math
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planmetrics.llm import compact_windows, jaccard_join, language_codes, latent_search, multiset_hash, prefix_bpe, pseudonyms, repeated_strings, secret_scan, toxic_spans
+from planmetrics.llm.mapping import stored
 from planmetrics.llm.sampling import fold
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -96,21 +100,26 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard_join.near_duplicates(_table(spark, tables, "documents"))
 
 
-def benchmark_items(spark: SparkSession, tables: str, most: int = 20_000) -> list[tuple[int, str]]:
-    """The benchmark's items, which every task compares with its documents; more than ``most`` are an error."""
+def benchmark_items(spark: SparkSession, tables: str, at_once: int = 10_000) -> Iterator[list[tuple[int, str]]]:
+    """All items of the benchmark, in blocks of about ``at_once``, as every task holds a block; a single block if there are none."""
     items = _table(spark, tables, "benchmark").where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    found = [tuple(r) for r in items.orderBy("item_id", "text").limit(most + 1).collect()]
-    if len(found) > most:
-        raise ValueError(f"more than {most} benchmark items: search them in parts")
-    return found
-
-
-def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document that holds a benchmark passage, with each item found: one row per pair."""
-    docs, items = _table(spark, tables, "documents"), benchmark_items(spark, tables)
-    space = latent_search.fit(docs, [text for _, text in items])
-    found = latent_search.matches(docs, items, space, ["doc_id"])
-    return found.select("doc_id", F.inline("matches"))
+    blocks = max(1, math.ceil(items.count() / at_once))
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield [tuple(r) for r in part.orderBy("item_id", "text").collect()]
+
+
+def benchmark_leaks(spark: SparkSession, tables: str, at_once: int = 10_000) -> DataFrame:
+    """Every document that holds a benchmark passage, with each item found: one row per pair.
+
+    All documents are searched for ``at_once`` items at a time.
+    """
+    docs, found = _table(spark, tables, "documents"), []
+    for items in benchmark_items(spark, tables, at_once):
+        space = latent_search.fit(docs, [text for _, text in items])
+        pairs = latent_search.matches(docs, items, space, ["doc_id"]).select("doc_id", F.inline("matches"))
+        found.append(stored(pairs, "benchmark_leaks"))
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
