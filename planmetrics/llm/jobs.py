@@ -10,16 +10,18 @@ from __future__ import annotations
 import functools
 import math
 import os
+import string
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planmetrics.llm import compact_windows, jaccard_join, language_codes, latent_search, multiset_hash, prefix_bpe, pseudonyms, repeated_strings, secret_scan, toxic_spans
+from planmetrics.llm import compact_windows, jaccard_join, language_codes, latent_search, lexical_search, merkle_manifest, multiset_hash, packing, prefix_bpe, pseudonyms, repeated_strings, secret_scan, toxic_spans
 from planmetrics.llm.mapping import stored
 from planmetrics.llm.sampling import fold
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 KINDS = ("assign", "access", "hex", "random")
 
 
@@ -131,3 +133,34 @@ def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Documents with passages of 50 words or more that other documents have too, or nearly so."""
     return compact_windows.near_duplicate_passages(_table(spark, tables, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 2,048 tokens: one row per piece, with a checksum of its ids."""
+    tokenizer_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE)
+    pieces = packing.token_pieces(_table(spark, tables, "documents"), tokenizer_file, ["doc_id"])
+    return packing.packed(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Manifest of all documents, and whether each still matches it.
+
+    To show that changes are found, the texts of a third of the documents, chosen
+    by a checksum of their id, are compared with their capitals A-Z lower-cased.
+    """
+    docs = _table(spark, tables, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(fold("doc_id", 3) == 0, merkle_manifest.record_hash([*fields[:-1], lowered]))
+    leaves = docs.select("doc_id", "lang", merkle_manifest.record_hash(fields).alias("leaf"), changed.alias("changed"))
+    known = merkle_manifest.manifest(leaves, "lang", "doc_id")
+    own = merkle_manifest.version(F.coalesce("changed", "leaf"), F.col("before"), F.col("after"))
+    known = known.withColumn("folded_root", F.element_at(own, -1))
+    proof = F.sha2(merkle_manifest.proof(F.col("before"), F.col("after")), 256).alias("proof_sha256")
+    return known.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def ranked_documents(spark: SparkSession, tables: str, at_once: int = 10_000) -> DataFrame:
+    """The ten best documents for every benchmark item by its terms; all documents are searched for ``at_once`` items at a time."""
+    docs = _table(spark, tables, "documents")
+    return functools.reduce(DataFrame.unionByName, (lexical_search.search(docs, items) for items in benchmark_items(spark, tables, at_once)))

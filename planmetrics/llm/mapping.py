@@ -32,11 +32,14 @@ def map_texts(
     and one of each column in ``also``.
 
     ``rows_at_once`` bounds the texts that ``function`` gets in one call. Other
-    columns of ``docs`` are not read, so their names cannot clash.
+    columns of ``docs`` are not read, so their names cannot clash. A column in
+    ``keep`` named like a new one gives way to it; keep it in a struct to have both.
     """
+    new = StructType.fromDDL(made)
+    keep = [c for c in keep if docs.select(c).columns[0].lower() not in map(str.lower, new.names)]
     rows = docs.select((F.col(text) if isinstance(text, str) else text).alias("_text"), *[c.alias(f"_also{i}") for i, c in enumerate(also)], *keep)
     first_kept = 1 + len(also)
-    schema = StructType([*rows.schema.fields[first_kept:], *StructType.fromDDL(made).fields])
+    schema = StructType([*rows.schema.fields[first_kept:], *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
