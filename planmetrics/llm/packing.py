@@ -8,12 +8,16 @@ pieces then find their places by their rank among those of equal length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,26 +32,51 @@ CACHED_CHARACTERS = 1 << 22
 _RANK_BITS = 44
 
 
+# Words of these characters are already normalised but for their case.
+_PLAIN = regex.compile(r"[!-~\u00a1-\u024f]*")
+
+
 class WordIds:
     """Token ids of texts, by a table of the ids of words met before.
 
-    The tokenizer must drop white space and never join what it separates.
+    For tokenizer files that drop white space, lower-case, and merge the bytes of
+    each match of a pattern, the last one marked as a word's end. New words of
+    Latin letters take a shorter way with the same merges, several times as fast
+    as the general one, which all other words take.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._tokenizer, self._known, self._size = tokenizer, {}, 0
+    def __init__(self, file: str):
+        self._tokenizer = Tokenizer.from_file(file)
+        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        with open(file, encoding="utf-8") as held:
+            rules = json.load(held)
+        self._pieces = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # The file writes each byte as a printable character. A line feed, which no word holds, stands for a word's end.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {bytes(byte[c] for c in token.removesuffix("</w>")) + b"\n" * token.endswith("</w>"): i for token, i in rules["model"]["vocab"].items()}
+        self._merged = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self._known: dict[str, bytes] = {}
+        self._size = 0
+
+    def _encode_word(self, word: str) -> bytes:
+        if not word:
+            return b""
+        if _PLAIN.fullmatch(word):
+            ids = self._merged.encode_ordinary("\n".join(self._pieces.findall(word.lower())) + "\n")
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         words = re.split("[ \n\r\t]+", text)
-        missing = list(set(words).difference(self._known))
-        if missing:
-            if self._size > CACHED_CHARACTERS:
-                self._known, self._size, missing = {}, 0, list(set(words))
-            found = self._tokenizer.encode_batch(missing, add_special_tokens=False)
-            self._known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(missing, found))
-            self._size += sum(map(len, missing))
+        if self._size > CACHED_CHARACTERS:
+            self._known, self._size = {}, 0
+        for word in set(words).difference(self._known):
+            self._known[word] = self._encode_word(word)
+            self._size += len(word)
         return b"".join(map(self._known.__getitem__, words))
 
 
@@ -57,8 +86,7 @@ _encoders: dict[str, WordIds] = {}
 def _encoder(name: str) -> WordIds:
     """This worker's encoder of a tokenizer file that Spark has sent to every executor."""
     if name not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives every core a task
-        _encoders[name] = WordIds(Tokenizer.from_file(SparkFiles.get(name)))
+        _encoders[name] = WordIds(SparkFiles.get(name))
     return _encoders[name]
 
 
