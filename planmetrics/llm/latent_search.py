@@ -4,8 +4,10 @@ Passages are TF-IDF vectors of hashed words. A randomised singular value
 decomposition, computed by tasks over a sample of passages and the benchmark
 items, gives a small latent space. Every item is compared there by cosine with
 all passages of about its own length, so that the words around a short one do
-not outweigh it. Candidates are then checked on their words: the longest common
-subsequence with the item, and with its last sentence, which holds the answer.
+not outweigh it. Passages that share a run of words with an item are candidates
+too, so that none held word for word is ever missed. Candidates are then checked
+on their words: the longest common subsequence with the item, and with its last
+sentence, which holds the answer.
 """
 
 from __future__ import annotations
@@ -19,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planmetrics.llm.mapping import map_texts
-from planmetrics.llm.text_arrays import Words, row_sums, text_blocks
+from planmetrics.llm.text_arrays import Words, mix, row_sums, shingles, text_blocks
 from planmetrics.sources.workspace import checkpoint_root
 
 BUCKETS = 1 << 14
 DIMENSIONS = 128
 STEP = 25  # words of the passages that the space is fitted on
 ITEMS_AT_ONCE = 1000  # bounds the cosines held at a time
+RUN = 5  # words that a passage and an item have in a row to be compared in any case
+RUNS_PER_ITEM = 8
 MATCH = "array<struct<item_id: long, cosine: double, overlap: double, answer: boolean>>"
 
 
@@ -73,62 +77,75 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return total
 
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(BUCKETS * DIMENSIONS, np.float32)
-    for batch in batches:
-        for product in batch.column(0):
-            total += np.frombuffer(product.as_buffer(), np.float32)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["product"])
-
-
-def fit(docs: DataFrame, items: list[str], sample: int = 800, tasks: int = 6) -> LatentSpace:
+def _product(texts: pa.Array, basis: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The passages' A'(A basis), A being their normalised TF-IDF vectors."""
+    out = np.zeros(basis.shape, np.float32)
+    for _, data, offsets in text_blocks(texts):
+        words = Words(data, offsets)
+        bucket, (first, _) = _buckets(words), _passages(words.rows)
+        if not len(first):
+            continue
+        passage = np.repeat(np.arange(len(first)), np.diff([*first, len(bucket)]))
+        weight = idf[bucket]
+        weight = (weight / np.sqrt(np.bincount(passage, weight**2) + 1e-9)[passage]).astype(np.float32)
+        latent = np.add.reduceat(basis[bucket] * weight[:, None], first, axis=0)
+        order = np.argsort(bucket, kind="stable")
+        begins = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        out[bucket[order][begins]] += np.add.reduceat(latent[passage[order]] * weight[order, None], begins, axis=0)
+    return out
+
+
+def fit(docs: DataFrame, items: list[str], sample: int = 800, tasks: int = 6, steps: int = 3) -> LatentSpace:
     """The latent space of all documents' word statistics, fitted on about ``sample`` documents and the items.
 
-    The products of ``tasks`` tasks, of BUCKETS x DIMENSIONS numbers each, are added up before they reach the driver.
+    It has no more dimensions than there are documents and items. Each of the
+    ``steps`` multiplies the basis in ``tasks`` tasks and adds up and
+    orthogonalises the products in one more, so that the driver only passes on a
+    matrix of BUCKETS x DIMENSIONS half-precision numbers (4 MB).
     """
     checkpoint_root(docs.sparkSession)
     frequency = document_frequencies(docs)
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1]))
     share = min(1.0, sample / max(frequency[-1], 1))
     part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).repartition(tasks).checkpoint()
-
-    def product(texts: pa.Array, basis: np.ndarray) -> np.ndarray:
-        """The passages' A'(A basis), A being their normalised TF-IDF vectors."""
-        out = np.zeros((BUCKETS, basis.shape[1]), np.float32)
-        for _, data, offsets in text_blocks(texts):
-            words = Words(data, offsets)
-            bucket, (first, _) = _buckets(words), _passages(words.rows)
-            if not len(first):
-                continue
-            passage = np.repeat(np.arange(len(first)), np.diff([*first, len(bucket)]))
-            weight = idf[bucket]
-            weight = (weight / np.sqrt(np.bincount(passage, weight**2) + 1e-9)[passage]).astype(np.float32)
-            latent = np.add.reduceat(basis[bucket] * weight[:, None], first, axis=0)
-            order = np.argsort(bucket, kind="stable")
-            begins = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-            out[bucket[order][begins]] += np.add.reduceat(latent[passage[order]] * weight[order, None], begins, axis=0)
-        return out
-
-    own = pa.array(items, pa.string())
-    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((BUCKETS, DIMENSIONS), np.float32))[0].astype(np.float32)
-    for _ in range(2):
-
-        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = sum((product(b.column(0), basis) for b in batches), np.zeros((BUCKETS, DIMENSIONS), np.float32))
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["product"])
-
-        total = np.zeros((BUCKETS, DIMENSIONS), np.float32)
-        # One more task adds up the tasks' products, so that the driver gets a single matrix.
-        products = part.mapInArrow(multiply, "product binary").repartition(1)
-        for row in products.mapInArrow(_added, "product binary").collect():
-            total += np.frombuffer(row[0], np.float32).reshape(total.shape)
-        # The few items weigh as much as the sampled passages, so that the space tells them apart.
-        asked = product(own, basis)
-        total += asked * (max(np.linalg.norm(total), 1) / max(np.linalg.norm(asked), 1e-9))
-        before, basis = basis, np.linalg.qr(total)[0].astype(np.float32)
-    # Singular directions, each scaled to the same spread: what all passages share says little.
-    strength, turn = np.linalg.eigh((before.T @ total + total.T @ before) / 2)
-    return LatentSpace((before @ (turn / np.sqrt(np.maximum(strength, 1e-3 * strength.max() + 1e-9))) * idf[:, None]).astype(np.float32))
+    own, shape = pa.array(items, pa.string()), (BUCKETS, int(max(1, min(DIMENSIONS, frequency[-1] + len(items)))))
+
+    def start() -> np.ndarray:
+        return np.linalg.qr(np.random.default_rng(5).standard_normal(shape, np.float32))[0].astype(np.float16)
+
+    def matrix(value: pa.Scalar | bytes, kind: type = np.float32) -> np.ndarray:
+        return np.frombuffer(value.as_buffer() if isinstance(value, pa.Scalar) else value, kind).reshape(shape)
+
+    def step(before: np.ndarray | None, last: bool) -> np.ndarray:
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            basis = (start() if before is None else before).astype(np.float32)
+            total = sum((_product(b.column(0), basis, idf) for b in batches), np.zeros(shape, np.float32))
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["matrix"])
+
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            basis, total = (start() if before is None else before).astype(np.float32), np.zeros(shape, np.float32)
+            for batch in batches:
+                for value in batch.column(0):
+                    total += matrix(value)
+            # The few items weigh as much as the sampled passages, so that the space tells them apart.
+            asked = _product(own, basis, idf)
+            total += asked * (max(np.linalg.norm(total), 1) / max(np.linalg.norm(asked), 1e-9))
+            if last:
+                # Singular directions, each scaled to the same spread: what all passages share says little.
+                strength, turn = np.linalg.eigh((basis.T @ total + total.T @ basis) / 2)
+                made = basis @ (turn / np.sqrt(np.maximum(strength, 1e-3 * strength.max() + 1e-9))) * idf[:, None]
+                made *= 1000 / max(np.abs(made).max(), 1e-9)  # within the range of half precision
+            else:
+                made = np.linalg.qr(total)[0]
+            yield pa.RecordBatch.from_arrays([pa.array([made.astype(np.float16).tobytes()], pa.binary())], ["matrix"])
+
+        products = part.mapInArrow(multiply, "matrix binary").repartition(1)
+        return matrix(products.mapInArrow(combine, "matrix binary").first()[0], np.float16)
+
+    basis = None
+    for i in range(steps):
+        basis = step(basis, i == steps - 1)
+    return LatentSpace(basis)
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
@@ -143,6 +160,41 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
     return len(left) - row.bit_count()
 
 
+def _item_runs(asked: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By their number of words: sorted hashes of the items' runs, the items, and the runs' places in them.
+
+    Of every item, the runs that the fewest other items share; items of fewer words than RUN are a run.
+    """
+    found: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+    lengths = np.array([len(words) for words in asked], np.int64)
+    for size in sorted({min(n, RUN) for n in lengths.tolist() if n}):
+        items = np.flatnonzero(np.minimum(lengths, RUN) == size)
+        rows = np.concatenate([[0], np.cumsum(lengths[items])])
+        runs, at = shingles(np.concatenate([asked[i] for i in items]), rows, size)
+        item = np.repeat(items, np.diff(at))
+        place = np.arange(len(runs)) - np.repeat(at[:-1], np.diff(at))
+        _, which, uses = np.unique(runs, return_inverse=True, return_counts=True)
+        order = np.lexsort((mix(runs), uses[which], item))
+        first = np.searchsorted(item[order], item[order])
+        order = order[np.arange(len(order)) - first < RUNS_PER_ITEM]
+        order = order[np.argsort(runs[order], kind="stable")]
+        found[size] = runs[order], item[order], place[order]
+    return found
+
+
+def _shared_runs(hashes: np.ndarray, rows: np.ndarray, runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int, int]]:
+    """(item, text, word) wherever a text has a run of an item: the word at which the item would begin."""
+    for size, (keys, items, places) in runs.items():
+        grams, at = shingles(hashes, rows, size)
+        first, last = np.searchsorted(keys, grams, "left"), np.searchsorted(keys, grams, "right")
+        hits = np.flatnonzero(first < last)
+        n = (last - first)[hits]
+        entry = np.repeat(first[hits] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        gram = np.repeat(hits, n)
+        row = np.searchsorted(at, gram, "right") - 1
+        yield from zip(items[entry].tolist(), row.tolist(), (rows[row] + gram - at[row] - places[entry]).tolist())
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / (np.linalg.norm(x, axis=1, keepdims=True) + 1e-9)
 
@@ -153,16 +205,18 @@ def matches(
 ) -> DataFrame:
     """The columns ``keep`` with ``matches``: the benchmark ``items`` (id, text) found in each whole text.
 
-    An item is found where a passage near it in the latent space shares, in
-    order, at least ``least_overlap`` of its words, or ``with_answer`` of them
-    and as much of its last sentence. Null and wordless texts match nothing.
+    An item is found where a passage near it in the latent space, or one with a
+    run of its words, shares in order at least ``least_overlap`` of its words, or
+    ``with_answer`` of them and as much of its last sentence. ``cosine`` is 0
+    where only the run led there. Null and wordless texts match nothing, very
+    long ones are searched whole. A kept column named ``matches`` is replaced.
     """
     ids, texts = [i for i, _ in items], pa.array([t for _, t in items], pa.string())
     asked, vectors, answers = [], [], []
     for _, data, offsets in text_blocks(texts):
         words = Words(data, offsets)
         hashes = words.hashes()
-        vectors.append(row_sums(space.vectors[_buckets(words)], words.rows))
+        vectors.append(row_sums(space.vectors[_buckets(words)].astype(np.float32), words.rows))
         stops = np.flatnonzero(np.isin(data, np.frombuffer(b".!?\n", np.uint8)))
         for a, b in zip(words.rows[:-1], words.rows[1:]):
             asked.append(hashes[a:b])
@@ -174,10 +228,11 @@ def matches(
         if len(item):
             step, steps = _length_class(len(item))
             classes.setdefault(step, {}).setdefault(steps, []).append(i)
-    shared = docs.sparkSession.sparkContext.broadcast((ids, asked, answers, near, classes, np.pad(space.vectors, ((0, 1), (0, 0)))))
+    shared = docs.sparkSession.sparkContext.broadcast((ids, asked, answers, near, classes, _item_runs(asked), space.vectors))
 
     def search(column: pa.Array) -> list[pa.Array]:
-        ids, asked, answers, near, classes, space = shared.value
+        ids, asked, answers, near, classes, runs, vectors = shared.value
+        space = np.pad(vectors.astype(np.float32), ((0, 1), (0, 0)))
         found: list[list[dict]] = [[] for _ in range(len(column))]
         for first, data, offsets in text_blocks(column) if classes else ():
             words = Words(data, offsets)
@@ -185,12 +240,26 @@ def matches(
                 continue
             hashes, rows = words.hashes(), words.rows
             best: dict[tuple[int, int], tuple] = {}
+
+            def compare(i: int, r: int, start: int, end: int, close: float) -> None:
+                """Note item ``i`` for text ``r`` if the words around this range hold it."""
+                n = len(asked[i])
+                region = hashes[max(start - n, rows[r]) : min(end + n, rows[r + 1])]
+                overlap = common_subsequence(asked[i], region) / n
+                if overlap >= with_answer:
+                    answer = common_subsequence(answers[i], region) >= with_answer * len(answers[i])
+                    if overlap >= least_overlap or answer:
+                        best[r, i] = max(best.get((r, i), ()), (overlap, close, answer))
+
+            # Runs that put an item at about the same place are one candidate.
+            for i, r, part in sorted({(i, r, start // len(asked[i])) for i, r, start in _shared_runs(hashes, rows, runs)}):
+                compare(i, r, part * len(asked[i]), (part + 2) * len(asked[i]), 0.0)
             # The sums of each step are made of those of the step before; places beyond a text's end take the last row, of zeros.
             values, which, at, size = space, np.append(_buckets(words), BUCKETS), rows, 1
             for step in sorted(classes):
                 starts, new = _passages(at, step // size)
                 ends = np.repeat(at[1:], np.diff(new))
-                padded = np.zeros((len(starts) + 1, DIMENSIONS), np.float32)
+                padded = np.zeros((len(starts) + 1, space.shape[1]), np.float32)
                 for place in (starts + ahead for ahead in range(step // size)):
                     padded[:-1] += values[which[np.where(place < ends, place, -1)]]
                 values, which, at, size = padded, np.arange(len(padded)), new, step
@@ -210,13 +279,7 @@ def matches(
                         start = rows[row] + (passage - at[row]) * step
                         close = cosine[passage, item] / norm[passage]
                         for i, r, a, c in zip(some[item].tolist(), row.tolist(), start.tolist(), close.tolist()):
-                            n = len(asked[i])
-                            region = hashes[max(a - n, rows[r]) : min(a + steps * step + n, rows[r + 1])]
-                            overlap = common_subsequence(asked[i], region) / n
-                            if overlap >= with_answer:
-                                answer = common_subsequence(answers[i], region) >= with_answer * len(answers[i])
-                                if overlap >= least_overlap or answer:
-                                    best[r, i] = max(best.get((r, i), ()), (overlap, c, answer))
+                            compare(i, r, a, a + steps * step, c)
             for (r, i), (overlap, close, answer) in sorted(best.items()):
                 found[first + r].append({"item_id": ids[i], "cosine": close, "overlap": overlap, "answer": answer})
         kind = pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("overlap", pa.float64()), ("answer", pa.bool_())])
