@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 PARAGRAPH_END = r"\n+|(?<=[.!?,;:]) +"
 EQUALITY_SEEDS = 4
 COUNTER_WORDS = 21
-# Three counters share a word; each has 16 bits before it runs into the next.
+# Three counters share a word, 16 bits apart. Beyond 65,535 one runs into the next, which _differences undoes.
 COUNTER_BITS = (1 << 32) + (1 << 16) + 1
 
 
@@ -55,23 +55,31 @@ def combined(left: Column, right: Column, sign: int = 1) -> Column:
     )
 
 
-def _counter(word: Column, shift: int) -> Column:
-    return F.shiftright(word, shift) if shift == 32 else F.shiftright(word, shift).bitwiseAND(F.lit(0xFFFF))
+def _differences(left: Column, right: Column, expected: Column) -> list[Column]:
+    """By how much the three counters of two packed words differ, each within 32,768 of what is ``expected``."""
+    rest, found = left - right, []
+    for _ in range(2):
+        found.append(F.pmod(rest - expected + F.lit(1 << 15), F.lit(1 << 16)) - F.lit(1 << 15) + expected)
+        rest = F.shiftright(rest - found[-1], 16)
+    return [*found, rest]
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of common paragraphs (0 to 1); exactly 1 for equal fingerprints, also of empty texts."""
+    """Estimated share of common paragraphs (0 to 1); exactly 1 for equal fingerprints, also of empty texts.
+
+    Holds for texts of up to two thousand million paragraphs that differ in some hundred million.
+    """
     words, difference = 1 + 2 * EQUALITY_SEEDS, left[0] - right[0]
     counters = lambda v: F.slice(v, words + 1, COUNTER_WORDS)
 
-    def apart(a: Column, b: Column) -> Column:
+    def spread(a: Column, b: Column) -> Column:
         squares = F.lit(0.0)
-        for shift in (0, 16, 32):
-            signed = 2 * (_counter(a, shift) - _counter(b, shift)) - difference
+        for apart in _differences(a, b, F.shiftright(difference, 1)):
+            signed = 2 * apart - difference
             squares = squares + signed.cast("double") * signed
         return squares
 
-    total = F.aggregate(F.zip_with(counters(left), counters(right), apart), F.lit(0.0), lambda a, x: a + x)
+    total = F.aggregate(F.zip_with(counters(left), counters(right), spread), F.lit(0.0), lambda a, x: a + x)
     share = 1 - total / (3 * COUNTER_WORDS) / F.greatest(left[0] + right[0], F.lit(1))
     return F.when(left == right, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(0.999), share)))
 
