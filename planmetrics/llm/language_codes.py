@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from planmetrics.llm.sampling import sample_per_class
 from planmetrics.llm.text_arrays import lower_bytes, row_sums, text_blocks
 
 UNDETERMINED = "und"
-BUCKETS = 1 << 11
+BUCKETS = 1 << 12
 EXCERPT = 25
 
 _LETTER = np.full(256, 32, np.uint8)
@@ -68,7 +69,7 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             ends = offsets[1:] - back
             later[ends[ends >= offsets[:-1]]] = 32
         code = code << np.uint32(8) | later
-    bucket = (code * np.uint32(2654435761)) >> np.uint32(21)
+    bucket = (code * np.uint32(2654435761)) >> np.uint32(20)
     return np.where(code == 0x202020, BUCKETS, bucket)
 
 
@@ -86,38 +87,50 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], ["lang", "grams"])
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", sample_per_language: int = 150) -> LanguageModel:
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pickled model of all frequencies given."""
+    parts = [(lang, grams) for batch in batches for lang, grams in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+    parts.sort()
+    languages = sorted({lang for lang, _ in parts})
+    code = codewords(len(languages)) if languages else np.zeros((0, 0))
+    model = LanguageModel(languages, code, np.zeros(0), np.zeros((BUCKETS + 1, 0), np.float32), np.zeros(0))
+    if code.size:
+        which = np.searchsorted(languages, [lang for lang, _ in parts])
+        z = np.empty((len(parts), BUCKETS), np.float32)
+        while parts:
+            z[len(parts) - 1] = np.frombuffer(parts.pop()[1], np.float32)
+        y = code[which]
+        # Ridge regression of the bits, every language weighing the same.
+        weight = 1 / np.bincount(which)[which]
+        weight = (weight / weight.sum()).astype(np.float32)
+        mean, centre = weight @ z, weight @ y
+        z -= mean
+        scale = np.sqrt(weight @ z**2) + 1e-4
+        z /= scale
+        z *= np.sqrt(weight)[:, None]
+        gram = z @ z.T
+        gram[np.diag_indices_from(gram)] += 0.01 * np.trace(gram) / len(gram) + 1e-9
+        told = z.T @ np.linalg.solve(gram, (y - centre) * np.sqrt(weight)[:, None])
+        error = weight @ ((z @ told / np.sqrt(weight)[:, None] + centre) * y < 0)
+        w = told / scale[:, None]
+        model.weights = np.vstack([w, np.zeros((1, w.shape[1]))]).astype(np.float32)
+        model.bias = centre - mean @ w
+        model.trust = np.maximum(np.log((1 - error + 0.01) / (error + 0.01)), 0.01)
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+
+def fit(labelled: DataFrame, key: str = "doc_id", sample_per_language: int = 300) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows given.
 
     The classifiers are fitted on about ``sample_per_language`` rows of each
-    language (two 8 kB frequency vectors each on the driver). Rows without
-    text or language are left out; without any row the model knows no language.
+    language (two 16 kB frequency vectors each) by one task; the driver gets the
+    model only. Rows without text or language are left out; without any row the
+    model knows no language.
     """
     rows = labelled.select(F.col(key).alias("key"), "text", "lang").where("text is not null and lang is not null")
     sample = sample_per_class(rows, "key", "lang", sample_per_language).select("lang", "text")
-    found = sample.mapInArrow(_frequencies, "lang string, grams binary").collect()
-    found.sort(key=lambda r: (r.lang, bytes(r.grams)))
-    languages = sorted({r.lang for r in found})
-    code = codewords(len(languages)) if languages else np.zeros((0, 0))
-    if not code.size:
-        return LanguageModel(languages, code, np.zeros(0), np.zeros((BUCKETS + 1, 0), np.float32), np.zeros(0))
-    x = np.stack([np.frombuffer(r.grams, np.float32) for r in found])
-    which = np.searchsorted(languages, [r.lang for r in found])
-    y = code[which]
-    # Ridge regression of the bits, every language weighing the same.
-    weight = 1 / np.bincount(which)[which]
-    weight = (weight / weight.sum()).astype(np.float32)
-    mean, centre = weight @ x, weight @ y
-    scale = np.sqrt(weight @ (x - mean) ** 2) + 1e-4
-    z = (x - mean) / scale * np.sqrt(weight)[:, None]
-    gram = (z @ z.T).astype(np.float64)
-    gram[np.diag_indices_from(gram)] += 0.01 * np.trace(gram) / len(gram) + 1e-9
-    w = z.T @ np.linalg.solve(gram, (y - centre) * np.sqrt(weight)[:, None]) / scale[:, None]
-    bias = centre - mean @ w
-    error = weight @ ((x @ w + bias) * y < 0)
-    trust = np.log((1 - error + 0.01) / (error + 0.01))
-    padded = np.vstack([w, np.zeros((1, w.shape[1]))]).astype(np.float32)
-    return LanguageModel(languages, code, np.maximum(trust, 0.01), padded, bias)
+    found = sample.mapInArrow(_frequencies, "lang string, grams binary").repartition(1)
+    return pickle.loads(found.mapInArrow(_fitted, "model binary").first()[0])
 
 
 def predict(docs: DataFrame, model: LanguageModel, keep: list[str | Column], ambiguous_below: float = 0.2) -> DataFrame:
@@ -125,6 +138,7 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str | Column], amb
 
     Null texts and texts without a letter give ``und`` with score 0. ``ambiguous``
     is true where the best language leads the next by less than ``ambiguous_below``.
+    Very long texts are read whole; new columns replace kept ones of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -19,6 +19,12 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def kept_beside(docs: DataFrame, keep: Sequence[str | Column], new: Sequence[str]) -> list[str | Column]:
+    """Those columns of ``keep`` that are not named like one of the ``new`` ones."""
+    taken = {name.lower() for name in new}
+    return [c for c in keep if docs.select(c).columns[0].lower() not in taken]
+
+
 def map_texts(
     docs: DataFrame,
     keep: list[str | Column],
@@ -36,7 +42,7 @@ def map_texts(
     ``keep`` named like a new one gives way to it; keep it in a struct to have both.
     """
     new = StructType.fromDDL(made)
-    keep = [c for c in keep if docs.select(c).columns[0].lower() not in map(str.lower, new.names)]
+    keep = kept_beside(docs, keep, new.names)
     rows = docs.select((F.col(text) if isinstance(text, str) else text).alias("_text"), *[c.alias(f"_also{i}") for i, c in enumerate(also)], *keep)
     first_kept = 1 + len(also)
     schema = StructType([*rows.schema.fields[first_kept:], *new.fields])

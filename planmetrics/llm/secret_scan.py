@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planmetrics.llm.mapping import kept_beside
 from planmetrics.llm.text_pieces import placed_matches
 from planmetrics.sources.workspace import checkpoint_root
 
@@ -95,8 +96,9 @@ def scan(docs: DataFrame, keep: list[str | Column], false_discovery_rate: float
 
     Offsets are code points, ends exclusive. ``known`` is ordered by start, then
     kind as listed in KNOWN; ``random`` holds further strings that pass the
-    tests and overlap no known span. A null text counts as empty. Only the
-    counts of p-values per band and bin reach the driver.
+    tests and overlap no known span. A null text counts as empty, a very long one
+    is scanned whole, and a kept column named like a new one gives way to it. Only
+    the counts of p-values per band and bin reach the driver.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kinds = [_known(text, place, *form) for place, form in enumerate(KNOWN)]
@@ -104,6 +106,7 @@ def scan(docs: DataFrame, keep: list[str | Column], false_discovery_rate: float
     candidates = F.transform(placed_matches(text, CANDIDATE), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), _evidence(m["value"]).alias("p")))
     checkpoint_root(docs.sparkSession)
+    keep = kept_beside(docs, keep, ["known", "random"])
     found = docs.select(F.struct(*keep).alias("_keep"), known.alias("known"), candidates.alias("candidates")).checkpoint()
     first = _first_bins(found, false_discovery_rate)
     least = F.create_map(*[F.lit(x) for item in first.items() for x in item])

@@ -27,7 +27,6 @@ BUCKETS = 1 << 20
 # Features in fewer sampled documents say nothing about new ones and keep no weight.
 FEWEST_DOCUMENTS = 5
 PREFIXES = (None, 6, 5, 4)
-LONGEST_CHAIN = 128
 
 
 @dataclass
@@ -48,16 +47,14 @@ def _features(words: Words) -> np.ndarray:
 
 
 def _chains(data: np.ndarray, words: Words) -> np.ndarray:
-    """First words of the chains: sentences (ended by . ! ? or a new line), cut every LONGEST_CHAIN words."""
+    """First words of the chains: whole sentences, ended by . ! ? or a new line."""
     if not len(words.start):
         return np.zeros(0, np.int64)
     stops = np.concatenate([[0], np.cumsum(np.isin(data, np.frombuffer(b".!?\n", np.uint8)))])
     opens = np.zeros(len(words.start), bool)
     opens[1:] = stops[words.start[1:]] > stops[words.end[:-1]]
     opens[words.rows[:-1][words.rows[:-1] < words.rows[1:]]] = True
-    first = np.flatnonzero(opens)
-    place = np.arange(len(opens)) - np.repeat(first, np.diff([*first, len(opens)]))
-    return np.flatnonzero(place % LONGEST_CHAIN == 0)
+    return np.flatnonzero(opens)
 
 
 def marginals(evidence: np.ndarray, chains: np.ndarray, moves: np.ndarray) -> np.ndarray:
