@@ -1,19 +1,25 @@
-"""Removal of long byte strings that occur more than once, by intervals of ordered suffixes.
+"""Removal of long byte strings that occur more than once, by the common-prefix intervals of a suffix array.
 
 Every window of the given length has one anchor: its short string with the
-lowest hash. Equal windows have equal anchors, so it is enough to compare the
-surroundings of anchors that occur more than once. These pieces are shuffled by
-anchor, equal ones counted before the shuffle. A task orders the suffixes of its
-pieces by (a hash of) their first bytes; neighbours whose common prefix reaches
-the length form an interval, which holds all occurrences of one repeated string.
+lowest hash. Equal windows have equal anchors, so the suffixes that begin at
+anchors are enough to find every repeat. They are shuffled by anchor with the
+bytes around them, equal ones counted before. A task sorts the suffixes of an
+anchor and scans their common prefixes with a stack, which gives all intervals
+of suffixes that begin alike. Within an interval the bytes to the left are
+scanned in the same way, up to where they differ. Each result is a maximal
+repeat: a string that can be extended to neither side, with all its occurrences.
+
+Anchors of very many different surroundings, such as common lines, are not
+gathered: there, the windows around them are counted by hash.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +28,9 @@ from planmetrics.llm.mapping import map_texts, stored
 from planmetrics.llm.text_arrays import ByteHashes, mix, text_blocks
 
 PIECES_PER_TASK = 8_000
+PIECES_PER_ANCHOR = 400  # more are counted by window instead
 _PLACE = np.uint64((1 << 24) - 1)
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("repeat", pa.int64())]))
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,12 +52,52 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tu
     return at, keys[at]
 
 
-def repeated_windows(pieces: list[bytes], leads: np.ndarray, groups: np.ndarray, length: int, gram: int) -> list[np.ndarray]:
-    """For every piece, the starts of strings of ``length`` bytes that another piece of its group has too.
+def _common(a: bytes, b: bytes) -> int:
+    """Length of the common prefix."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[:middle] == b[:middle] else (low, middle - 1)
+    return low
 
-    ``leads`` gives each piece's anchor. Only strings around the anchor count,
-    and only at the same distance from it: equal strings share their anchor.
+
+def prefix_intervals(texts: list[bytes], chosen: list[int], least: int) -> Iterator[tuple[int, list[int]]]:
+    """Every group of two or more ``chosen`` texts that is all those with some common prefix of at least ``least``, and its length.
+
+    Sorted texts and the common prefixes of neighbours are scanned with a stack:
+    an interval is closed where the common prefix gets shorter.
     """
+    order = sorted(chosen, key=texts.__getitem__)
+    stack: list[tuple[int, int]] = []  # common prefix, first place
+    for place in range(1, len(order) + 1):
+        shared = _common(texts[order[place - 1]], texts[order[place]]) if place < len(order) else -1
+        first = place - 1
+        while stack and stack[-1][0] > shared:
+            size, first = stack.pop()
+            yield size, order[first:place]
+        if shared >= least and (not stack or stack[-1][0] < shared):
+            stack.append((shared, first))
+
+
+def maximal_repeats(pieces: list[bytes], leads: list[int], length: int) -> Iterator[tuple[int, int, list[int]]]:
+    """All strings of at least ``length`` around the anchor that two or more pieces share and that extend to neither side.
+
+    For each: its bytes before the anchor and from there on, and all pieces that
+    have it. ``leads`` gives each piece's anchor.
+    """
+    right = [piece[lead:] for piece, lead in zip(pieces, leads)]
+    left = [piece[:lead][::-1] for piece, lead in zip(pieces, leads)]
+    for after, members in prefix_intervals(right, list(range(len(pieces))), 1):
+        rank = {member: i for i, member in enumerate(members)}
+        for before, same in prefix_intervals(left, members, max(0, length - after)):
+            # If these alone share more on the right, a narrower interval has them.
+            first, last = min(same, key=rank.__getitem__), max(same, key=rank.__getitem__)
+            if _common(right[first], right[last]) == after:
+                yield before, after, same
+
+
+def window_hashes(pieces: list[bytes], leads: np.ndarray, anchors: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, start and hash of every string of ``length`` bytes around the anchors; the hash also tells the anchor and its place."""
     sizes = np.array([len(p) for p in pieces])
     begins = np.cumsum(sizes) - sizes
     hashes = ByteHashes(np.frombuffer(b"".join(pieces), np.uint8))
@@ -58,13 +106,7 @@ def repeated_windows(pieces: list[bytes], leads: np.ndarray, groups: np.ndarray,
     piece = np.repeat(np.arange(len(pieces)), counts)
     start = first[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = begins[piece] + start
-    prefix = mix(hashes(at, at + length) + mix(groups[piece].astype(np.uint64) + (leads[piece] - start).astype(np.uint64)))
-    # Suffixes ordered by their first bytes: neighbours that agree in all of them form an interval.
-    order = np.argsort(prefix)
-    same = prefix[order[1:]] == prefix[order[:-1]]
-    repeated = np.zeros(len(piece), bool)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    return [s[r] for s, r in zip(np.split(start, np.cumsum(counts)[:-1]), np.split(repeated, np.cumsum(counts)[:-1]))]
+    return piece, start, mix(hashes(at, at + length) + mix(anchors[piece].astype(np.uint64) + (leads[piece] - start).astype(np.uint64)))
 
 
 def _joined(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -75,15 +117,49 @@ def _joined(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[first].tolist(), ends[np.append(first[1:], len(ends)) - 1].tolist())) if len(starts) else []
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gram: int = 48) -> DataFrame:
-    """Per row of ``docs``: ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
-
-    Every byte of the UTF-8 text covered by a string of ``length`` bytes that
-    also starts anywhere else in the collection, in the same text too, is left
-    out of ``kept``. Strings are judged on the input, and overlapping
-    occurrences count. Null texts count as empty.
-    """
-    keyed = docs.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.md5("text"))
+def _repeats_around(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """``anchor``, ``name`` and ``spans`` (start, end, repeat) of all ``pieces`` with a string that another piece of their anchor has."""
+    sizes = pieces.groupBy("anchor").count()
+    crowded = stored(sizes.where(F.col("count") > PIECES_PER_ANCHOR).select("anchor", F.lit(True).alias("crowded")), "repeated_strings_crowded")
+    marked = pieces.join(crowded, "anchor", "left")
+    tasks = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
+    kind = "anchor long, name long, spans array<struct<start: long, end: long, repeat: long>>"
+
+    def scan(part: pa.Table) -> pa.Table:
+        part = part.sort_by("anchor")
+        anchor, pieces, leads = (part[c].to_pylist() for c in ("anchor", "piece", "lead"))
+        spans: list[list[dict]] = [[] for _ in anchor]
+        ends = [i for i in range(1, len(anchor) + 1) if i == len(anchor) or anchor[i] != anchor[i - 1]]
+        for first, last in zip([0, *ends], ends):
+            if last - first > 1:
+                for before, after, members in maximal_repeats(pieces[first:last], leads[first:last], length):
+                    lead, piece = leads[first + members[0]], pieces[first + members[0]]
+                    name = int.from_bytes(hashlib.blake2b(piece[lead - before : lead + after], digest_size=8).digest(), "little", signed=True)
+                    for i in (first + m for m in members):
+                        spans[i].append({"start": leads[i] - before, "end": leads[i] + after, "repeat": name})
+        return pa.table([part["anchor"], part["name"], pa.array(spans, _SPANS)], ["anchor", "name", "spans"])
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchor, name, lead = (batch.column(i).to_numpy() for i in range(3))
+            piece, start, found = window_hashes(batch.column(3).to_pylist(), lead, anchor, length, gram)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[piece], name[piece], start, found.view(np.int64))], ["anchor", "name", "start", "repeat"])
+
+    few = marked.where("crowded is null").groupBy(F.pmod("anchor", F.lit(tasks)).alias("task"))
+    scanned = few.applyInArrow(scan, kind).where(F.size("spans") > 0)
+    many = marked.where("crowded").select("anchor", "name", "lead", "piece").mapInArrow(windows, "anchor long, name long, start long, repeat long")
+    many = stored(many, "repeated_strings_windows")
+    often = stored(many.groupBy("repeat").count().where("count > 1").select("repeat"), "repeated_strings_often")
+    span = F.struct("start", (F.col("start") + length).alias("end"), "repeat")
+    return scanned.unionByName(many.join(often, "repeat").groupBy("anchor", "name").agg(F.collect_list(span).alias("spans")))
+
+
+def _keyed(docs: DataFrame, key: str) -> DataFrame:
+    return docs.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.md5("text"))
+
+
+def _found(keyed: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """The different texts of ``keyed`` (id, text, digest) with their copies, and the repeats in each: ``text_id`` and ``spans``."""
 
     def find(texts: pa.Array) -> list[pa.Array]:
         found = []
@@ -119,20 +195,37 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gra
     elsewhere = (F.min("text_id") < F.max("text_id")) | (F.min("at") < F.max("at"))
     pieces = cuts.groupBy("anchor", "name").agg(elsewhere.alias("again"), F.first("piece").alias("piece"), F.first("lead").alias("lead"))
     pieces = stored(pieces, "repeated_strings_pieces")
-    tasks = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
+    # A piece that occurs more than once is a repeat as a whole.
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("piece").cast("long").alias("end"), F.col("name").alias("repeat")))
+    itself = pieces.where(F.col("again") & (F.octet_length("piece") >= length)).select("anchor", "name", whole.alias("spans"))
+    scanned = _repeats_around(pieces, length, gram).unionByName(itself)
+    spans = cuts.select("text_id", "at", "anchor", "name").join(scanned, ["anchor", "name"])
+    spans = spans.select("text_id", F.transform("spans", lambda s: F.struct((s["start"] + F.col("at")).alias("start"), (s["end"] + F.col("at")).alias("end"), s["repeat"].alias("repeat"))).alias("spans"))
+    return texts, spans
 
-    def scan(part: pd.DataFrame) -> pd.DataFrame:
-        windows = repeated_windows(part.piece.tolist(), part.lead.to_numpy(), part.anchor.to_numpy(), length, gram)
-        found = []
-        for starts, again, piece in zip(windows, part.again, part.piece):
-            spans = [(0, len(piece))] if again and len(piece) >= length else _joined(starts, starts + length)
-            found.append([{"start": a, "end": b} for a, b in spans])
-        return pd.DataFrame({"anchor": part.anchor, "name": part.name, "spans": found})
 
-    grouped = pieces.withColumn("task", F.pmod("anchor", F.lit(tasks))).groupBy("task")
-    scanned = grouped.applyInPandas(scan, "anchor long, name long, spans array<struct<start: long, end: long>>").where(F.size("spans") > 0)
-    spans = cuts.select("text_id", "at", "anchor", "name").join(scanned, ["anchor", "name"])
-    spans = spans.select("text_id", F.transform("spans", lambda s: F.struct((s["start"] + F.col("at")).alias("start"), (s["end"] + F.col("at")).alias("end"))).alias("spans"))
+def repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gram: int = 48) -> DataFrame:
+    """All occurrences of repeated strings of at least ``length`` bytes: ``key``, ``start``, ``end`` (in bytes) and ``repeat``.
+
+    ``repeat`` is the same for all occurrences of one string. Strings are listed
+    up to some hundred bytes around an anchor; longer ones come in parts that
+    overlap. Of equal texts the one with the smallest key stands for all.
+    """
+    _, spans = _found(_keyed(docs, key), length, gram)
+    return spans.select(F.col("text_id").alias(key), F.inline("spans")).distinct()
+
+
+def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gram: int = 48) -> DataFrame:
+    """Per row of ``docs``: ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
+
+    Every byte of the UTF-8 text covered by a string of ``length`` bytes that
+    also starts anywhere else in the collection, in the same text too, is left
+    out of ``kept``. Strings are judged on the input, and overlapping
+    occurrences count. Null texts count as empty, very long ones are searched
+    whole. Rows that repeat an id are texts of their own.
+    """
+    keyed = _keyed(docs, key)
+    texts, spans = _found(keyed, length, gram)
     covered = spans.groupBy("text_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     # Texts that occur twice are repeated as a whole; the others get their spans. Both are keyed by row again.
     known = texts.select("digest", "text_id", (F.col("copies") > 1).alias("whole")).join(covered, "text_id", "left")
