@@ -28,7 +28,7 @@ from planmetrics.llm.mapping import map_texts, stored
 from planmetrics.llm.text_arrays import ByteHashes, mix, text_blocks
 
 PIECES_PER_TASK = 8_000
-PIECES_PER_ANCHOR = 400  # more are counted by window instead
+PIECES_PER_ANCHOR = 2_000  # more are counted by window instead
 _PLACE = np.uint64((1 << 24) - 1)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("repeat", pa.int64())]))
 
@@ -117,8 +117,11 @@ def _joined(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[first].tolist(), ends[np.append(first[1:], len(ends)) - 1].tolist())) if len(starts) else []
 
 
-def _repeats_around(pieces: DataFrame, length: int, gram: int) -> DataFrame:
-    """``anchor``, ``name`` and ``spans`` (start, end, repeat) of all ``pieces`` with a string that another piece of their anchor has."""
+def _repeats_around(pieces: DataFrame, length: int, gram: int, listed: bool) -> DataFrame:
+    """``anchor``, ``name`` and ``spans`` (start, end, repeat) of all ``pieces`` with a string that another piece of their anchor has.
+
+    All such strings if ``listed``; else the one range they cover, as all of them hold the anchor.
+    """
     sizes = pieces.groupBy("anchor").count()
     crowded = stored(sizes.where(F.col("count") > PIECES_PER_ANCHOR).select("anchor", F.lit(True).alias("crowded")), "repeated_strings_crowded")
     marked = pieces.join(crowded, "anchor", "left")
@@ -134,9 +137,11 @@ def _repeats_around(pieces: DataFrame, length: int, gram: int) -> DataFrame:
             if last - first > 1:
                 for before, after, members in maximal_repeats(pieces[first:last], leads[first:last], length):
                     lead, piece = leads[first + members[0]], pieces[first + members[0]]
-                    name = int.from_bytes(hashlib.blake2b(piece[lead - before : lead + after], digest_size=8).digest(), "little", signed=True)
+                    name = int.from_bytes(hashlib.blake2b(piece[lead - before : lead + after], digest_size=8).digest(), "little", signed=True) if listed else 0
                     for i in (first + m for m in members):
                         spans[i].append({"start": leads[i] - before, "end": leads[i] + after, "repeat": name})
+        if not listed:
+            spans = [[{"start": min(s["start"] for s in found), "end": max(s["end"] for s in found), "repeat": 0}] if found else [] for found in spans]
         return pa.table([part["anchor"], part["name"], pa.array(spans, _SPANS)], ["anchor", "name", "spans"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,17 +153,17 @@ def _repeats_around(pieces: DataFrame, length: int, gram: int) -> DataFrame:
     few = marked.where("crowded is null").groupBy(F.pmod("anchor", F.lit(tasks)).alias("task"))
     scanned = few.applyInArrow(scan, kind).where(F.size("spans") > 0)
     many = marked.where("crowded").select("anchor", "name", "lead", "piece").mapInArrow(windows, "anchor long, name long, start long, repeat long")
-    many = stored(many, "repeated_strings_windows")
     often = stored(many.groupBy("repeat").count().where("count > 1").select("repeat"), "repeated_strings_often")
-    span = F.struct("start", (F.col("start") + length).alias("end"), "repeat")
-    return scanned.unionByName(many.join(often, "repeat").groupBy("anchor", "name").agg(F.collect_list(span).alias("spans")))
+    again = many.join(often, "repeat").withColumn("end", F.col("start") + length).groupBy("anchor", "name")
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"), F.lit(0).cast("long").alias("repeat"))
+    return scanned.unionByName(again.agg(F.collect_list(F.struct("start", "end", "repeat")).alias("spans") if listed else F.array(span).alias("spans")))
 
 
 def _keyed(docs: DataFrame, key: str) -> DataFrame:
     return docs.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.md5("text"))
 
 
-def _found(keyed: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFrame]:
+def _found(keyed: DataFrame, length: int, gram: int, listed: bool) -> tuple[DataFrame, DataFrame]:
     """The different texts of ``keyed`` (id, text, digest) with their copies, and the repeats in each: ``text_id`` and ``spans``."""
 
     def find(texts: pa.Array) -> list[pa.Array]:
@@ -198,7 +203,7 @@ def _found(keyed: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFra
     # A piece that occurs more than once is a repeat as a whole.
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("piece").cast("long").alias("end"), F.col("name").alias("repeat")))
     itself = pieces.where(F.col("again") & (F.octet_length("piece") >= length)).select("anchor", "name", whole.alias("spans"))
-    scanned = _repeats_around(pieces, length, gram).unionByName(itself)
+    scanned = _repeats_around(pieces, length, gram, listed).unionByName(itself)
     spans = cuts.select("text_id", "at", "anchor", "name").join(scanned, ["anchor", "name"])
     spans = spans.select("text_id", F.transform("spans", lambda s: F.struct((s["start"] + F.col("at")).alias("start"), (s["end"] + F.col("at")).alias("end"), s["repeat"].alias("repeat"))).alias("spans"))
     return texts, spans
@@ -211,7 +216,7 @@ def repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gram: int =
     up to some hundred bytes around an anchor; longer ones come in parts that
     overlap. Of equal texts the one with the smallest key stands for all.
     """
-    _, spans = _found(_keyed(docs, key), length, gram)
+    _, spans = _found(_keyed(docs, key), length, gram, listed=True)
     return spans.select(F.col("text_id").alias(key), F.inline("spans")).distinct()
 
 
@@ -225,7 +230,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = 200, gra
     whole. Rows that repeat an id are texts of their own.
     """
     keyed = _keyed(docs, key)
-    texts, spans = _found(keyed, length, gram)
+    texts, spans = _found(keyed, length, gram, listed=False)
     covered = spans.groupBy("text_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     # Texts that occur twice are repeated as a whole; the others get their spans. Both are keyed by row again.
     known = texts.select("digest", "text_id", (F.col("copies") > 1).alias("whole")).join(covered, "text_id", "left")
