@@ -179,7 +179,7 @@ def _found(keyed: DataFrame, length: int, gram: int, listed: bool) -> tuple[Data
     texts = stored(texts, "repeated_strings_texts")
     pairs = F.transform(F.sequence(F.lit(0), (F.size("anchors") / 2 - 1).cast("int")), lambda i: F.struct(F.get("anchors", 2 * i).alias("at"), F.get("anchors", 2 * i + 1).alias("key")))
     held = texts.where(F.size("anchors") > 0).select("text_id", F.inline(pairs))
-    often = held.groupBy("key").count().where("count > 1").select("key")
+    often = stored(held.groupBy("key").count().where("count > 1").select("key"), "repeated_strings_anchors")
     places = held.join(often, "key").groupBy("text_id").agg(F.collect_list("at").alias("places"))
     before = length - gram
 
