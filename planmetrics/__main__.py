@@ -14,10 +14,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from planmetrics.jobs import models, network, quality, registry, reports, roster, streams
+from planmetrics.jobs import history, models, network, quality, registry, reports, roster, streams
 from planmetrics.sources import write_csv, write_table
 
-JOB_MODULES = (reports, registry, quality, network, roster, streams, models)
+JOB_MODULES = (reports, registry, quality, network, roster, streams, models, history)
 
 
 def available_jobs() -> dict[str, Callable]:

@@ -4,8 +4,8 @@ WITH d AS (SELECT DISTINCT bene_id, ref_month, source_file, cd_operadora, tp_sex
 o AS (
     SELECT bene_id, cd_plano, CASE WHEN regexp_full_match(trim(cd_operadora), '[0-9]+') THEN TRY_CAST(trim(cd_operadora) AS INTEGER) END AS operator_id,
            lag(cd_plano) OVER (PARTITION BY bene_id ORDER BY ref_month, dt_carga, source_file, cd_plano ASC NULLS LAST,
-                               cd_operadora ASC NULLS FIRST, tp_sexo ASC NULLS FIRST, dt_nascimento ASC NULLS FIRST,
-                               cd_bene_motiv_cancelamento ASC NULLS FIRST, sg_uf ASC NULLS FIRST, cd_municipio ASC NULLS FIRST) AS prev
+                               cd_operadora ASC NULLS LAST, tp_sexo ASC NULLS LAST, dt_nascimento ASC NULLS LAST,
+                               cd_bene_motiv_cancelamento ASC NULLS LAST, sg_uf ASC NULLS LAST, cd_municipio ASC NULLS LAST) AS prev
     FROM d
 )
 SELECT operator_id, count(*) AS changes, count(DISTINCT bene_id) AS beneficiaries

@@ -15,6 +15,7 @@ from planmetrics.sources import (
     load_providers,
     load_registry,
     new_work_dir,
+    read_plan_providers,
     write_table,
 )
 
@@ -55,6 +56,13 @@ def registry_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return Q.dedup_summary(spark.read.parquet(out), ["source_file"])
 
 
+def provider_csv_ingest(spark: SparkSession, files: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Load plan-provider CSV files in the given encoding into a typed table; return the accepted rows."""
+    prov = read_plan_providers(spark, files, encoding=encoding, fmt="csv", line_breaks=True)
+    accepted, _ = I.ingest_providers(prov, new_work_dir(spark, "provider_csv_ingest"))
+    return I.read_provider_table(spark, accepted)
+
+
 def provider_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Write the deduplicated plan-provider table; summarise per operator."""
     out = new_work_dir(spark, "provider_dedup")

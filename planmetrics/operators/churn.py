@@ -71,7 +71,7 @@ def _record_order() -> list:
         F.col("dt_carga").asc(),
         F.col("source_file").asc(),
         F.col("cd_plano").asc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in REGISTRY_COLUMN_NAMES[3:9]],
+        *[F.col(c).asc_nulls_last() for c in REGISTRY_COLUMN_NAMES[3:9]],
     ]
 
 

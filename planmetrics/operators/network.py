@@ -190,6 +190,14 @@ def hospital_network_density(ben: DataFrame, prov: DataFrame) -> DataFrame:
     return both.select("operator_id", "sg_uf", "beneficiaries", "hospitals", density.cast("double").alias("hospitals_per_10k"))
 
 
+def plan_contract_types(prov: DataFrame) -> DataFrame:
+    """``plan`` and ``kind``: the most frequent canonical contract type of its labels (ties: the alphabetically first)."""
+    labels = prov.where(F.col("de_tipo_contratacao").isNotNull()).groupBy(
+        F.col("id_plano").alias("plan"), C.contract_category().alias("kind")
+    ).agg((-F.count(F.lit(1))).alias("neg_n"))
+    return labels.groupBy("plan").agg(F.min(F.struct("neg_n", "kind"))["kind"].alias("kind"))
+
+
 def plan_churn_by_contract_type(ben: DataFrame, prov: DataFrame) -> DataFrame:
     """Cancelled beneficiaries per operator and contract type of the last plan each of them had.
 
@@ -205,11 +213,7 @@ def plan_churn_by_contract_type(ben: DataFrame, prov: DataFrame) -> DataFrame:
     counts = latest.where(F.col("operator_id").isNotNull()).groupBy("operator_id", "plan").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("gone").alias("n_gone")
     )
-    labels = prov.where(F.col("de_tipo_contratacao").isNotNull()).groupBy(
-        F.col("id_plano").alias("plan"), C.contract_category().alias("kind")
-    ).agg((-F.count(F.lit(1))).alias("neg_n"))
-    kinds = labels.groupBy("plan").agg(F.min(F.struct("neg_n", "kind"))["kind"].alias("kind"))
-    g = counts.join(kinds, "plan", "left").groupBy("operator_id", F.coalesce("kind", F.lit("unknown")).alias("contract_type")).agg(
+    g = counts.join(plan_contract_types(prov), "plan", "left").groupBy("operator_id", F.coalesce("kind", F.lit("unknown")).alias("contract_type")).agg(
         F.sum("n").alias("beneficiaries"), F.sum("n_gone").alias("cancelled")
     )
     return g.withColumn("cancelled_pct", C.percent("cancelled", "beneficiaries"))

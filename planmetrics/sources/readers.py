@@ -94,7 +94,10 @@ def _bind(df: DataFrame, columns: Sequence[tuple[str, str]], wanted: Sequence[st
     return df.select(*out)
 
 
-def _read_csv(spark: SparkSession, path: str | Sequence[str], encoding: str, infer_schema: bool = False) -> DataFrame:
+def _read_csv(
+    spark: SparkSession, path: str | Sequence[str], encoding: str, infer_schema: bool = False, line_breaks: bool = False
+) -> DataFrame:
+    """All columns of ``;`` files in which a quote within quoted text is doubled and a backslash is a plain character."""
     return spark.read.csv(
         path if isinstance(path, str) else list(path),
         sep=";",
@@ -102,6 +105,8 @@ def _read_csv(spark: SparkSession, path: str | Sequence[str], encoding: str, inf
         inferSchema=infer_schema,
         enforceSchema=False,
         encoding=encoding,
+        escape='"',
+        multiLine=line_breaks,
         mode="FAILFAST",
     )
 
@@ -133,9 +138,14 @@ def read_plan_providers(
     columns: Sequence[str] | None = None,
     fmt: str | None = None,
     infer_schema: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Plan-provider rows from Parquet or ``;`` CSV; ``encoding`` e.g. ``ISO-8859-1`` for Latin-1 files."""
-    raw = spark.read.parquet(path) if _is_parquet(path, fmt) else _read_csv(spark, path, encoding, infer_schema)
+    """Plan-provider rows from Parquet or ``;`` CSV; ``encoding`` e.g. ``ISO-8859-1`` for Latin-1 files.
+
+    Set ``line_breaks`` if quoted texts may hold some. Spark then reads each
+    file in one task, so let the files be of moderate size.
+    """
+    raw = spark.read.parquet(path) if _is_parquet(path, fmt) else _read_csv(spark, path, encoding, infer_schema, line_breaks)
     return _bind(raw, PROVIDER_COLUMNS, columns)
 
 

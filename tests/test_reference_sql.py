@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from planmetrics.jobs import models, network, quality, registry, reference_sql, reference_sql_names, reports, roster, streams
+from planmetrics.jobs import history, models, network, quality, registry, reference_sql, reference_sql_names, reports, roster, streams
 from tests.conftest import assert_same_rows, duckdb_rows, tables_dir
 
-JOB_MODULES = (reports, registry, quality, network, roster, streams, models)
+JOB_MODULES = (history, reports, registry, quality, network, roster, streams, models)
 # Least-squares fits are summed in a different order by the two engines.
 LOOSE = {"elderly_share_trend": 1e-7}
 
