@@ -92,9 +92,12 @@ def fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark: SparkSession, tables: str, key: str = "change this key") -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms under ``key``."""
-    return pseudonyms.pseudonymised(_table(spark, tables, "documents"), key, ["doc_id"])
+def pseudonymised_documents(spark: SparkSession, tables: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms under the secret ``key``.
+
+    Without one, a new random key links equal values within this result only, and nobody can turn them back.
+    """
+    return pseudonyms.pseudonymised(_table(spark, tables, "documents"), key or os.urandom(32).hex(), ["doc_id"])
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planmetrics.llm.mapping import kept_beside
 from planmetrics.llm.text_pieces import replaced
 
 ROUNDS = 8
@@ -94,8 +95,13 @@ def pseudonym(match: Column, key: str, back: bool = False) -> Column:
     check = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.call_function("luhn_check", F.concat(body, d)))[0]
     card = _spread(match, F.concat(body, check))
 
-    octets = F.transform(F.split(match, r"\."), lambda o: F.expr("0") + o.try_cast("long"))
-    address = F.array_join(permuted(octets, F.transform(octets, lambda _: F.lit(256).cast("long")), key, "address", back), ".")
+    # A number written with leading zeros stays among those written so.
+    written = F.split(match, r"\.")
+    padded = lambda o: (F.length(o) > 1) & o.startswith("0")
+    octets = F.transform(written, lambda o: F.expr("0") + o.try_cast("long"))
+    limits = F.transform(written, lambda o: F.when(padded(o), F.pow(F.lit(10), F.length(o) - 1)).otherwise(256).cast("long"))
+    moved = permuted(octets, limits, key, "address", back)
+    address = F.array_join(F.zip_with(written, moved, lambda o, v: F.when(padded(o), F.lpad(v.cast("string"), F.length(o), F.lit("0"))).otherwise(v.cast("string"))), ".")
 
     day = F.datediff(F.try_to_date(match, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long")
     radices = F.array(*[F.lit(r).cast("long") for r in DAY_RADICES])
@@ -117,7 +123,9 @@ def pseudonym(match: Column, key: str, back: bool = False) -> Column:
 def pseudonymised(docs: DataFrame, key: str, keep: list[str | Column], back: bool = False) -> DataFrame:
     """The columns ``keep`` with ``text``, its personal data replaced, and ``n_personal``, the number of places found.
 
-    A null text stays null, with 0 places. ``back`` restores pseudonymised texts made with the same ``key``.
+    A null text stays null, with 0 places; very long ones are read whole. Kept
+    columns named like the new ones give way to them. ``back`` restores pseudonymised texts made with the same ``key``.
     """
+    keep = kept_beside(docs, keep, ["text", "n_personal"])
     new = replaced(F.col("text"), PERSONAL, lambda m: pseudonym(m, key, back))
     return docs.select(*keep, new.alias("_new")).select("*", "_new.text", F.coalesce("_new.n", F.lit(0)).alias("n_personal")).drop("_new")
