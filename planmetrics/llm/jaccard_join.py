@@ -2,10 +2,12 @@
 
 Equal texts are one class from the start. Each class gets a min-hash signature
 cut into bands, whose number and rows follow from the recall wanted at the
-threshold. Classes meet through a shuffle on their band hashes; those linked
-through any chain of bands form a group, and within a group every pair is
-verified on the full n-gram sets. Large groups are verified in blocks, each a
-task of its own, which return counts and a spanning forest, never all pairs.
+threshold. Classes meet through a shuffle on their band hashes: a group is the
+first text of a band and all that share a band with it, so any two texts with a
+common band meet, and chains of bands make no group larger. Within a group the
+pairs are verified on the full n-gram sets, each pair in its first common group
+only. Large groups are verified in blocks, each a task of its own, which return
+counts and a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -93,6 +95,7 @@ def _verify(threshold: float):
         common = _common(left, right)
         union = np.array([len(x) for x in left])[:, None] + np.array([len(x) for x in right])[None] - common
         linked = common >= threshold * union - 1e-6
+        linked &= _common(list(one.earlier), list(two.earlier)) == 0  # else counted in an earlier group
         same = bool((pairs.side == 2).all())
         if same:
             np.fill_diagonal(linked, False)
@@ -122,6 +125,24 @@ def _verify(threshold: float):
     return verify
 
 
+def meeting_groups(held: DataFrame) -> DataFrame:
+    """Groups in which any two nodes that hold the same band meet: ``node``, ``head`` and ``earlier``, its heads before that one.
+
+    ``held`` has a row per ``node`` and ``band``. A node is in the group of the
+    smallest node of each of its bands. Groups whose members are all together
+    in the group of their head's own smallest head too are left out.
+    """
+    shared = held.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
+    nodes = held.join(shared, "band").groupBy("node").agg(F.collect_set("head").alias("heads")).checkpoint()
+    members = nodes.select("node", "heads", F.explode("heads").alias("head"))
+    above = nodes.select(F.col("node").alias("head"), F.array_min("heads").alias("above"))
+    covered = F.bool_and((F.col("above") < F.col("head")) & F.array_contains("heads", F.col("above")))
+    needless = members.join(above, "head").groupBy("head").agg(covered.alias("covered")).where("covered")
+    left = members.join(needless, "head", "left_anti").groupBy("node").agg(F.collect_set("head").alias("heads")).checkpoint()
+    members = left.select("node", "heads", F.explode("heads").alias("head"))
+    return members.select("node", "head", F.filter("heads", lambda h: h < F.col("head")).alias("earlier"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", size: int = 5, threshold: float = 0.8, recall: float = 0.99, rows: int = 8) -> DataFrame:
     """Per row of ``docs`` (integer ``key``, ``text``): ``class_id``, ``text_id``, ``n_copies`` and ``n_links``.
 
@@ -130,33 +151,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", size: int = 5, thresho
     ``text_id`` the smallest key with an equal text, ``n_copies`` the number of
     rows with it, and ``n_links`` the number of documents with another text at
     least that similar. Null texts are in a class of their own each; empty
-    texts are equal texts; rows that repeat a key give a row each.
+    texts are equal texts; rows that repeat a key give a row each, by its own text.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     bands = bands_for(threshold, recall, rows)
-    digest = F.when(F.col("text").isNull(), F.concat(F.lit("null"), F.col(key).cast("string"))).otherwise(F.md5("text"))
+    digest = F.when(F.col("text").isNull(), F.concat_ws(" ", F.lit("null"), F.col(key))).otherwise(F.md5("text"))
     keyed = docs.select(F.col(key).alias("id"), digest.alias("digest"), "text")
     members = map_texts(keyed, ["id", "digest"], "bands array<long>", lambda t: [band_hashes(t, size, bands, rows)]).checkpoint()
     texts = members.groupBy("digest").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.min("bands").alias("bands"))
-    texts = texts.checkpoint()
-    held = texts.select("text_id", F.explode("bands").alias("band"))
-    meeting = held.groupBy("band").agg(F.min("text_id").alias("low"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(held.join(meeting, "band").select(F.col("text_id").alias("a"), F.col("low").alias("b")))
+    texts = texts.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    groups = meeting_groups(texts.select("node", F.explode("bands").alias("band"))).join(texts.select("node", "digest", "text_id", "copies"), "node")
     # Blocks of a group: a row number spread by hash, and for each pair of blocks both sides in one task.
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    grouped = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    wanted = grouped.join(texts.select(F.col("text_id").alias("node"), "copies"), "node")
-    sets = keyed.select("id", "text").join(wanted, F.col("id") == F.col("node"), "left_semi").dropDuplicates(["id"])
-    sets = map_texts(sets, ["id"], "grams binary", lambda t: [gram_sets(t, size)])
-    rows_ = sets.join(wanted, F.col("id") == F.col("node")).select(
-        "id", "component", "copies", "grams", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    sizes = groups.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    wanted = groups.join(sizes, "head").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    first_rows = groups.select(F.col("digest").alias("wanted"), "text_id").distinct()
+    sets = keyed.join(first_rows, (F.col("digest") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("text_id")), "left_semi").dropDuplicates(["digest"])
+    sets = map_texts(sets, ["digest"], "grams binary", lambda t: [gram_sets(t, size)])
+    rows_ = sets.join(wanted, "digest").select(
+        F.col("node").alias("id"), "head", "earlier", "copies", "grams", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     rows_ = rows_.select(
-        "id", "component", "copies", "grams", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+        "id", "head", "earlier", "copies", "grams", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
         F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side"))
-    found = rows_.groupBy("component", "first", "second").applyInPandas(_verify(threshold), "id long, links long, texts long, near long").checkpoint()
+    found = rows_.groupBy("head", "first", "second").applyInPandas(_verify(threshold), "id long, links long, texts long, near long").checkpoint()
     classes = connected_components(found.where("near >= 0").select(F.col("id").alias("a"), F.col("near").alias("b")))
-    links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
-    known = texts.join(classes, F.col("text_id") == F.col("node"), "left").join(links, F.col("text_id") == F.col("id"), "left")
-    known = known.select("digest", F.coalesce("component", "text_id").alias("class_id"), "text_id", F.col("copies").alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    classes = classes.join(texts.select("node", "text_id"), "node")
+    classes = classes.join(classes.groupBy("component").agg(F.min("text_id").alias("class_id")), "component").select("node", "class_id")
+    links = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("n_links"))
+    known = texts.join(classes, "node", "left").join(links, "node", "left")
+    known = known.select("digest", F.coalesce("class_id", "text_id").alias("class_id"), "text_id", F.col("copies").alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return members.select("id", "digest").join(known, "digest").select(F.col("id").alias(key), "class_id", "text_id", "n_copies", "n_links")
