@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planmetrics.operators import distinct_summaries as D
 from planmetrics.operators import history as H
 from planmetrics.operators import projection as P
+from planmetrics.plans import releases as R
 from planmetrics.sources import load_providers, load_registry, new_work_dir, write_table
 from planmetrics.sources.workspace import checkpoint_root
 
@@ -34,3 +36,14 @@ def ageing_projection(spark: SparkSession, tables: str) -> DataFrame:
     """Age indicators of every operator for the next ten years, without new members."""
     checkpoint_root(spark)
     return P.ageing_projection(load_registry(spark, tables))
+
+
+def monthly_indicator_release(spark: SparkSession, tables: str) -> DataFrame:
+    """Release every month's indicators from the regular files, then renew the months that the correction files change."""
+    ben, prov, table = load_registry(spark, tables), load_providers(spark, tables), new_work_dir(spark, "monthly_indicators")
+    correction = F.coalesce(F.col("source_file").endswith("_retif.csv"), F.lit(False))
+    R.publish_months(spark, table, ben.where(~correction), prov, "1-regular")
+    changed_from = ben.where(correction).agg(F.min("ref_month")).first()[0]
+    if changed_from is not None:
+        R.publish_months(spark, table, ben, prov, "2-corrected", changed_from)
+    return R.read_releases(spark, table)

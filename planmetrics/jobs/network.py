@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planmetrics.operators import hospital_choice as H
 from planmetrics.operators import network as N
 from planmetrics.sources import load_providers, load_registry
 
@@ -61,3 +62,13 @@ def plan_churn_by_contract_type(spark: SparkSession, tables: str) -> DataFrame:
 def hospital_loss_impact(spark: SparkSession, tables: str) -> DataFrame:
     """Beneficiaries who would lose their last hospital in the state with each hospital."""
     return N.hospital_loss_impact(load_registry(spark, tables), load_providers(spark, tables))
+
+
+def plan_substitutes(spark: SparkSession, tables: str) -> DataFrame:
+    """For every plan, the plan of another operator that keeps most of its hospitals."""
+    return H.plan_substitutes(load_providers(spark, tables))
+
+
+def smallest_hospital_cover(spark: SparkSession, tables: str) -> DataFrame:
+    """Hospitals that together serve all active beneficiaries, those that add the most people first."""
+    return H.smallest_hospital_cover(load_registry(spark, tables), load_providers(spark, tables))

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planmetrics.operators.current_state import read_current_state
+from planmetrics.operators.current_state import read_current_state, read_latest_records
+from planmetrics.operators.history import lapsed_beneficiaries
 from planmetrics.sources import new_work_dir
 from planmetrics.streaming import registry_streams as S
 
@@ -54,3 +55,11 @@ def registry_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     q = S.start_dedup(_source(spark, tables), f"{work}/clean", f"{work}/checkpoint")
     q.awaitTermination()
     return S.read_dedup_table(spark, f"{work}/clean")
+
+
+def stream_lapsed_beneficiaries(spark: SparkSession, tables: str) -> DataFrame:
+    """Beneficiaries who vanished from the registry stream without a cancellation."""
+    work = new_work_dir(spark, "stream_lapsed_beneficiaries")
+    q = S.start_current_state(_source(spark, tables), f"{work}/table", f"{work}/checkpoint")
+    q.awaitTermination()
+    return lapsed_beneficiaries(read_latest_records(spark, f"{work}/table"))

@@ -72,3 +72,14 @@ def plan_survival(ben: DataFrame, prov: DataFrame) -> DataFrame:
     lengths = lengths.withColumn("at_risk", F.sum("n").over(kind.orderBy(F.desc("months")))).where("ended > 0")
     survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(kind.orderBy("months"))
     return lengths.select("contract_type", "months", "at_risk", "ended", survival.alias("survival"))
+
+
+def lapsed_beneficiaries(latest: DataFrame, months: int = 3) -> DataFrame:
+    """Beneficiaries whose last record is active but at least ``months`` older than the newest month of all.
+
+    ``latest`` holds the winning raw record of every beneficiary.
+    """
+    newest = F.lit(latest.agg(F.max("ref_month")).first()[0]).cast("int")
+    missing = (_month_number(newest) - _month_number(F.col("ref_month"))).cast("int")
+    rows = current_state_view(latest).where("active").withColumn("months_missing", missing)
+    return rows.where(F.col("months_missing") >= months).select("bene_id", "operator_id", "plan_id", F.col("ref_month").alias("last_month"), "months_missing")

@@ -219,16 +219,21 @@ def plan_churn_by_contract_type(ben: DataFrame, prov: DataFrame) -> DataFrame:
     return g.withColumn("cancelled_pct", C.percent("cancelled", "beneficiaries"))
 
 
+def served_groups(ben: DataFrame, prov: DataFrame) -> DataFrame:
+    """Active beneficiaries counted per plan and state (``n``), with the ``hospitals`` of the plan there; groups without any are left out."""
+    latest = latest_records(ben).where(C.is_active()).groupBy("cd_plano", "sg_uf").agg(F.count(F.lit(1)).alias("n"))
+    networks = prov.where(F.col("cd_cnes").isNotNull()).groupBy(F.col("id_plano").alias("cd_plano"), "sg_uf").agg(
+        F.collect_set("cd_cnes").alias("hospitals")
+    )
+    return latest.join(networks, ["cd_plano", "sg_uf"])
+
+
 def hospital_loss_impact(ben: DataFrame, prov: DataFrame) -> DataFrame:
     """Per hospital: active beneficiaries it serves in their state, and those that no other hospital of their plan serves there.
 
     Beneficiaries are counted per plan and state before they meet the plan's hospitals there.
     """
-    latest = latest_records(ben).where(C.is_active()).groupBy("cd_plano", "sg_uf").agg(F.count(F.lit(1)).alias("n"))
-    networks = prov.where(F.col("cd_cnes").isNotNull()).groupBy(F.col("id_plano").alias("cd_plano"), "sg_uf").agg(
-        F.collect_set("cd_cnes").alias("hospitals")
-    )
-    served = latest.join(networks, ["cd_plano", "sg_uf"]).withColumn("only", F.size("hospitals") == 1)
+    served = served_groups(ben, prov).withColumn("only", F.size("hospitals") == 1)
     return served.select("cd_plano", "n", "only", F.explode("hospitals").alias("cd_cnes")).groupBy("cd_cnes").agg(
         F.sum("n").alias("beneficiaries"),
         F.sum(F.when(F.col("only"), F.col("n")).otherwise(0)).alias("left_without"),
