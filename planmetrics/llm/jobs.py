@@ -1,8 +1,8 @@
 """The text operators applied to a folder of tables.
 
 Each job takes a ``SparkSession`` and the folder holding ``documents``,
-``labels`` and ``benchmark`` as Parquet, and returns one row per document
-unless it says otherwise.
+``labels``, ``benchmark``, ``articles`` and ``exam_passages`` as Parquet, and
+returns one row per document unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -12,19 +12,26 @@ import math
 import os
 import string
 from collections.abc import Iterator
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planmetrics.llm import compact_windows, jaccard_join, language_codes, latent_search, lexical_search, merkle_manifest, multiset_hash, packing, prefix_bpe, pseudonyms, repeated_strings, secret_scan, toxic_spans
+from planmetrics.llm import compact_windows, held_passages, jaccard_join, language_codes, latent_search, lexical_search, merkle_manifest, multiset_hash, packing, prefix_bpe, pseudonyms, repeated_strings, secret_scan, toxic_spans
 from planmetrics.llm.mapping import stored
 from planmetrics.llm.sampling import fold
+from planmetrics.llm.text_pieces import plain_words
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 KINDS = ("assign", "access", "hex", "random")
 
 
+def reference_sql(name: str) -> str:
+    """The SQL text stating what job ``name`` returns, for DuckDB over the raw tables."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
@@ -105,15 +112,47 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard_join.near_duplicates(_table(spark, tables, "documents"))
 
 
-def benchmark_items(spark: SparkSession, tables: str, at_once: int = 10_000) -> Iterator[list[tuple[int, str]]]:
-    """All items of the benchmark, in blocks of about ``at_once``, as every task holds a block; a single block if there are none."""
-    items = _table(spark, tables, "benchmark").where("item_id is not null and text is not null").select("item_id", "text").distinct()
+def near_duplicate_classes(spark: SparkSession, tables: str, size: int = 3, threshold: float = 0.7) -> DataFrame:
+    """Class of every document that is nearly the same text as others, the documents in it, and its direct links.
+
+    Two documents are linked if they share at least ``threshold`` of the distinct
+    runs of ``size`` words of both. Case, punctuation and line breaks do not
+    matter; documents without words link to nothing. A pair at the threshold is
+    missed with a probability of one in a million, more similar ones less often.
+    """
+    words = plain_words(F.col("text"))
+    docs = _table(spark, tables, "documents").select("doc_id", F.when(words != "", words).alias("text"))
+    found = stored(jaccard_join.near_duplicates(docs, size=size, threshold=threshold, recall=1 - 1e-6, rows=4), "near_duplicate_classes")
+    sizes = found.groupBy("class_id").agg(F.count("*").alias("class_size"))
+    return found.join(sizes, "class_id").select("doc_id", "class_id", "class_size", (F.col("n_links") + F.col("n_copies") - 1).alias("links"))
+
+
+def _item_blocks(items: DataFrame, at_once: int) -> Iterator[list[tuple[int, str]]]:
+    """All ``items`` (item_id, text) in blocks of about ``at_once``, as every task holds a block; a single block if there are none."""
+    items = items.where("item_id is not null and text is not null").distinct()
     blocks = max(1, math.ceil(items.count() / at_once))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         yield [tuple(r) for r in part.orderBy("item_id", "text").collect()]
 
 
+def benchmark_items(spark: SparkSession, tables: str, at_once: int = 10_000) -> Iterator[list[tuple[int, str]]]:
+    """All items of the benchmark, in blocks of about ``at_once``."""
+    return _item_blocks(_table(spark, tables, "benchmark").select("item_id", "text"), at_once)
+
+
+def articles_with_exam_passages(spark: SparkSession, tables: str, share: float = 0.8, at_once: int = 10_000) -> DataFrame:
+    """Every article that holds an exam passage, word for word or reworded: one row per article and passage, with the share of its words held.
+
+    All articles are searched for ``at_once`` passages at a time.
+    """
+    articles, found = _table(spark, tables, "articles"), []
+    passages = _table(spark, tables, "exam_passages").select(F.col("passage_id").alias("item_id"), plain_words(F.col("text")).alias("text"))
+    for block in _item_blocks(passages, at_once):
+        found.append(held_passages.held_passages(articles, block, ["article_id"], share=share).select("article_id", F.inline("held")))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def benchmark_leaks(spark: SparkSession, tables: str, at_once: int = 10_000) -> DataFrame:
     """Every document that holds a benchmark passage, with each item found: one row per pair.
 

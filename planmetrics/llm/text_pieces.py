@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def plain_words(text: Column) -> Column:
+    """The words of ``text`` in lower case, a space between them: its longest runs of letters, combining marks and digits."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
 def placed_matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches from left to right: start and exclusive end in code points, and the text of ``group``."""
     regex, none = F.lit(pattern), F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
