@@ -35,10 +35,9 @@ def registry_stream_operator_counts(spark: SparkSession, tables: str) -> DataFra
 def registry_stream_monthly_late(spark: SparkSession, tables: str) -> DataFrame:
     """On-time and late rows per month and operator over the registry stream."""
     work = new_work_dir(spark, "registry_stream_monthly_late")
-    q1, q2 = S.start_monthly_late(_source(spark, tables), f"{work}/result", f"{work}/late_rows", f"{work}/checkpoint")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return spark.read.parquet(f"{work}/result")
+    q = S.start_monthly_late(_source(spark, tables), f"{work}/counts", f"{work}/late_rows", f"{work}/checkpoint")
+    q.awaitTermination()
+    return S.read_monthly_counts(spark, f"{work}/counts")
 
 
 def registry_stream_current_state(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,8 @@ from planmetrics.streaming.registry_streams import (
     monthly_on_time_counts,
     on_time,
     read_dedup_table,
+    read_late_rows,
+    read_monthly_counts,
     registry_stream,
     running_operator_counts,
     start_current_state,
@@ -22,6 +24,8 @@ __all__ = [
     "on_time",
     "read_current_state",
     "read_dedup_table",
+    "read_late_rows",
+    "read_monthly_counts",
     "registry_stream",
     "running_operator_counts",
     "start_current_state",

@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from planmetrics.functions import columns as C
 from planmetrics.operators.current_state import upsert_load
@@ -23,6 +24,7 @@ from planmetrics.sources.readers import REGISTRY_COLUMNS, REGISTRY_SCHEMA
 from planmetrics.sources.tables import add_load, finished_loads, read_loads
 
 LATE_LIMIT_DAYS = 60
+MONTHLY_COUNTS_SCHEMA = "ref_month int, operator_id int, on_time_rows long, late_rows long"
 
 
 def registry_stream(
@@ -78,14 +80,13 @@ def on_time(ref_month: str = "ref_month", loaded: str = "dt_carga", limit_days:
     return C.micros_since(loaded, deadline) < 0
 
 
-def monthly_on_time_counts(stream: DataFrame, limit_days: int = LATE_LIMIT_DAYS) -> DataFrame:
-    """Streaming aggregate of on-time and late rows per month and operator.
+def monthly_on_time_counts(rows: DataFrame, limit_days: int = LATE_LIMIT_DAYS) -> DataFrame:
+    """On-time and late rows per month and operator.
 
     Lateness is judged per row, from its reference month and its load time, so
-    the counts do not depend on the order in which files arrive. The state
-    holds one row per (month, operator).
+    the counts do not depend on the order in which files arrive.
     """
-    keyed = stream.select(
+    keyed = rows.select(
         "ref_month", C.operator_code().alias("operator_id"), on_time(limit_days=limit_days).alias("on_time")
     ).where(F.col("operator_id").isNotNull())
     return keyed.groupBy("ref_month", "operator_id").agg(
@@ -95,22 +96,39 @@ def monthly_on_time_counts(stream: DataFrame, limit_days: int = LATE_LIMIT_DAYS)
 
 def start_monthly_late(
     stream: DataFrame,
-    result: str,
+    counts: str,
     late_rows: str,
     checkpoint: str,
+    name: str = "registry",
     limit_days: int = LATE_LIMIT_DAYS,
     available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the monthly counts and the side output of late rows themselves.
+) -> StreamingQuery:
+    """Count on-time and late rows per month and operator, and set the late rows themselves aside.
 
-    The late rows go to an exactly-once Parquet file sink; both queries keep
-    their own progress under ``checkpoint``.
+    Every micro-batch adds its own counts and its own late rows, each as load
+    ``<name>-<batch>``; a batch replayed after a restart finds its loads there
+    and leaves them. Nothing accumulates in the stream's state. Read the
+    tables with :func:`read_monthly_counts` and :func:`read_late_rows`.
     """
-    counts = monthly_on_time_counts(stream, limit_days)
-    q1 = _start(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(result)), f"{checkpoint}/counts", available_now)
-    late = stream.where(~on_time(limit_days=limit_days))
-    q2 = _start(late.writeStream.format("parquet").option("path", late_rows), f"{checkpoint}/late", available_now)
-    return q1, q2
+    spark = stream.sparkSession
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        load = f"{name}-{batch_id:012d}"
+        add_load(spark, late_rows, load, batch.where(~on_time(limit_days=limit_days)))
+        add_load(spark, counts, load, monthly_on_time_counts(batch, limit_days))
+
+    return _start(stream.writeStream.foreachBatch(add), checkpoint, available_now)
+
+
+def read_monthly_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """On-time and late rows per month and operator over every batch of :func:`start_monthly_late`."""
+    loads = read_loads(spark, counts, StructType.fromDDL(MONTHLY_COUNTS_SCHEMA))
+    return loads.groupBy("ref_month", "operator_id").agg(F.sum("on_time_rows").alias("on_time_rows"), F.sum("late_rows").alias("late_rows"))
+
+
+def read_late_rows(spark: SparkSession, late_rows: str) -> DataFrame:
+    """The registry rows that :func:`start_monthly_late` set aside as late."""
+    return read_loads(spark, late_rows, REGISTRY_SCHEMA)
 
 
 def start_current_state(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pyarrow.compute as pc
@@ -23,6 +24,8 @@ from planmetrics.streaming import (
     append_distinct_rows,
     monthly_on_time_counts,
     read_dedup_table,
+    read_late_rows,
+    read_monthly_counts,
     registry_stream,
     start_current_state,
     start_dedup,
@@ -64,21 +67,23 @@ def test_operator_counts_resume_after_restart(spark, scratch):
     assert_same_rows(rows(spark.read.parquet(result)), rows(batch_counts(load_registry(spark, d))))
 
 
-def test_monthly_late_counts_ignore_arrival_order(spark, scratch):
+def test_monthly_late_counts_ignore_arrival_order_and_restarts(spark, scratch):
     d = tables_dir("sf0.001")
-    src = os.path.join(scratch, "src")
-    split_by_month(d, src, list(range(202312, 202300, -1)))
-    q1, q2 = start_monthly_late(
-        registry_stream(spark, src, max_files_per_trigger=3), os.path.join(scratch, "r"), os.path.join(scratch, "late"),
-        os.path.join(scratch, "ckpt"),
-    )
-    q1.awaitTermination()
-    q2.awaitTermination()
+    src, counts, aside, ckpt = (os.path.join(scratch, x) for x in ("src", "counts", "late", "ckpt"))
+    assert read_monthly_counts(spark, counts).count() == read_late_rows(spark, aside).count() == 0
+    for months in ([202312, 202301, 202306, 202307], [m for m in range(202311, 202301, -1) if m not in (202306, 202307)]):
+        split_by_month(d, src, months)
+        start_monthly_late(registry_stream(spark, src, max_files_per_trigger=3), counts, aside, ckpt).awaitTermination()
+    # A batch that ran before its progress was saved runs again.
+    last = max(int(os.path.basename(p)) for p in glob.glob(os.path.join(ckpt, "commits", "[0-9]*")))
+    for mark in (f"{last}", f".{last}.crc"):
+        os.remove(os.path.join(ckpt, "commits", mark))
+    start_monthly_late(registry_stream(spark, src, max_files_per_trigger=3), counts, aside, ckpt).awaitTermination()
     expected = monthly_on_time_counts(load_registry(spark, d))
-    got = spark.read.parquet(os.path.join(scratch, "r"))
+    got = read_monthly_counts(spark, counts)
     assert_same_rows(rows(got), rows(expected))
     late_total = got.agg(F.sum("late_rows")).first()[0]
-    late = registry_keys(spark.read.parquet(os.path.join(scratch, "late"))).where("operator_id IS NOT NULL")
+    late = registry_keys(read_late_rows(spark, aside)).where("operator_id IS NOT NULL")
     assert late_total > 0 and late.count() == late_total
 
 
