@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import heapq
+import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,15 +17,17 @@ from planmetrics.operators.ranking import global_positions
 from planmetrics.sources.workspace import checkpoint_root
 
 _ROWS_PER_SUM = 10_000
+_PAIRS_AT_ONCE = 2_000_000
 
 
 def _plans(prov: DataFrame) -> DataFrame:
-    """Plans with hospitals and a readable operator (the most frequent one of their rows, ties to the smallest)."""
+    """Plans with hospitals, each a number, and a readable operator (the most frequent one of their rows, ties to the smallest)."""
+    numbers = global_positions(prov.select("cd_cnes").where("cd_cnes IS NOT NULL").distinct(), [F.col("cd_cnes")], "number")
     rows = prov.select(F.col("id_plano").alias("plan_id"), C.operator_code().alias("operator_id"), "cd_cnes").where("plan_id IS NOT NULL")
     counts = rows.where("operator_id IS NOT NULL").groupBy("plan_id", "operator_id").agg((-F.count("*")).alias("neg_n"))
     operators = counts.groupBy("plan_id").agg(F.min(F.struct("neg_n", "operator_id"))["operator_id"].alias("operator_id"))
-    hospitals = rows.where("cd_cnes IS NOT NULL").groupBy("plan_id").agg(F.array_sort(F.collect_set("cd_cnes")).alias("hospitals"))
-    return operators.join(hospitals, "plan_id")
+    numbered = rows.join(numbers, "cd_cnes").groupBy("plan_id")
+    return operators.join(numbered.agg(F.array_sort(F.collect_set(F.col("number").cast("int"))).alias("hospitals")), "plan_id")
 
 
 def _of_another(operator_id: str) -> Column:
@@ -31,24 +35,68 @@ def _of_another(operator_id: str) -> Column:
     return F.get(F.filter("first_two", lambda p: p["operator_id"] != F.col(operator_id)), F.lit(0))
 
 
-def plan_substitutes(prov: DataFrame) -> DataFrame:
+def _flat(hospitals: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All hospitals of a column of lists, and the row of each."""
+    lists = hospitals.combine_chunks()
+    return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _nearest(lone: pa.Table, others: pa.Table) -> pa.Table:
+    """For every network in ``lone``, the plan in ``others`` of another operator that shares the most hospitals with it, if any does."""
+    others = others.sort_by([("size", "ascending"), ("plan_id", "ascending")])  # of equal counts, the first is the best
+    hospital, plan = _flat(others["hospitals"])
+    order = np.argsort(hospital, kind="stable")
+    hospital, plan = hospital[order], plan[order]
+    wanted, row = _flat(lone["hospitals"])
+    first, last = np.searchsorted(hospital, wanted, "left"), np.searchsorted(hospital, wanted, "right")
+    own, operator, many = lone["own"].to_numpy(), others["operator_id"].to_numpy(), max(len(others), 1)
+    so_far = np.concatenate([[0], np.cumsum(last - first)])[np.searchsorted(row, np.arange(len(lone) + 1))]
+    rows, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    start = 0
+    while start < len(lone):
+        end = max(start + 1, int(np.searchsorted(so_far, so_far[start] + _PAIRS_AT_ONCE, "right")) - 1)
+        part = slice(*np.searchsorted(row, [start, end]))
+        n = (last - first)[part]
+        other = plan[np.repeat(first[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        one = np.repeat(row[part], n)
+        pairs = np.sort((one * many + other)[own[one] != operator[other]])
+        at = np.flatnonzero(np.diff(pairs, prepend=-1))
+        count, (one, other) = np.diff(at, append=len(pairs)), np.divmod(pairs[at], many)
+        begins = np.flatnonzero(np.diff(one, prepend=-1))
+        if len(begins):
+            rows.append(one[begins])
+            scores.append(np.maximum.reduceat(count * many + (many - 1 - other), begins))
+        start = end
+    shared, back = np.divmod(np.concatenate(scores), many)
+    best = others.select(["size", "plan_id", "operator_id"]).take(many - 1 - back)
+    return best.add_column(0, "n", pa.array(shared)).add_column(0, "network", lone["network"].take(np.concatenate(rows)))
+
+
+def plan_substitutes(prov: DataFrame, at_once: int = 400_000) -> DataFrame:
     """For every plan, the plan of another operator that shares the most hospitals with it.
 
     Ties go to the plan with fewer hospitals, then to the smallest id. Plans
     with equal hospitals are one network, for which two plans are enough to
     remember: the smallest, and the smallest of another operator. A network of
     several operators has its substitutes within; only the others are compared
-    with the networks that share a hospital.
+    with all networks, block by block. A task counts the hospitals that two
+    blocks share and returns one plan per network, so pairs of networks are
+    never stored. Twice as many networks make blocks, and what each task
+    holds, 1.4 times as large; up to ``at_once`` hospitals of all networks are one block.
     """
+    checkpoint_root(prov.sparkSession)
     plans = _plans(prov)
     smallest = plans.groupBy("hospitals", "operator_id").agg(F.min("plan_id").alias("plan_id"))
     networks = smallest.groupBy("hospitals").agg(F.slice(F.array_sort(F.collect_list(F.struct("plan_id", "operator_id"))), 1, 2).alias("first_two"))
-    networks = networks.select("hospitals", "first_two", F.col("first_two")[0]["plan_id"].alias("network"))
-    lone = networks.where(F.size("first_two") == 1).select("network", F.col("first_two")[0]["operator_id"].alias("own"), F.explode("hospitals").alias("cd_cnes"))
-    others = networks.select("first_two", F.size("hospitals").alias("size"), F.explode("hospitals").alias("cd_cnes"))
-    shared = lone.join(others, "cd_cnes").select("network", "size", _of_another("own").alias("plan")).where("plan IS NOT NULL")
-    shared = shared.groupBy("network", "size", "plan").agg(F.count("*").alias("n"))
-    best = shared.groupBy("network").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "size", "plan")).alias("best"))
+    networks = networks.select("hospitals", "first_two", F.col("first_two")[0]["plan_id"].alias("network")).checkpoint()
+    blocks = math.ceil(math.sqrt((networks.agg(F.sum(F.size("hospitals"))).first()[0] or 1) / at_once))
+    block, every = F.pmod(F.xxhash64("network"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    lone = networks.where(F.size("first_two") == 1).select(block.alias("a"), every.alias("b"), "network", F.col("first_two")[0]["operator_id"].alias("own"), "hospitals")
+    others = networks.select(every.alias("a"), block.alias("b"), F.size("hospitals").alias("size"), "hospitals", "first_two")
+    others = others.select("a", "b", "size", "hospitals", F.inline("first_two"))
+    shared = lone.groupBy("a", "b").cogroup(others.groupBy("a", "b")).applyInArrow(_nearest, "network long, n long, size int, plan_id long, operator_id int")
+    best = F.min(F.struct((-F.col("n")).alias("neg_n"), "size", F.struct("plan_id", "operator_id").alias("plan"))).alias("best")
+    best = shared.groupBy("network").agg(best).checkpoint()
     found = plans.join(networks, "hospitals").join(best, "network", "left").withColumn("within", _of_another("operator_id"))
     size = F.size("hospitals").cast("long")
     found = found.select(

@@ -6,12 +6,12 @@ import random
 
 import pytest
 
-from planmetrics.operators.hospital_choice import smallest_hospital_cover
+from planmetrics.operators.hospital_choice import plan_substitutes, smallest_hospital_cover
 from planmetrics.operators.history import lapsed_beneficiaries
 from planmetrics.operators.current_state import read_latest_records
 from planmetrics.operators.network import hospital_loss_impact
 from planmetrics.plans.releases import monthly_indicators, publish_months, read_releases
-from planmetrics.sources import REGISTRY_SCHEMA, load_providers, load_registry
+from planmetrics.sources import PROVIDER_SCHEMA, REGISTRY_SCHEMA, load_providers, load_registry
 from planmetrics.streaming import registry_stream, start_current_state
 from tests.conftest import assert_same_rows, duckdb_rows, tables_dir
 from tests.test_history import record
@@ -76,3 +76,23 @@ def test_lapsed_list_does_not_depend_on_arrival_or_restarts(spark, scratch):
         lists.append({tuple(r) for r in lapsed_beneficiaries(read_latest_records(spark, out)).collect()})
     assert lists[0] == lists[1]
     assert {(r[0], r[3], r[4]) for r in lists[0]} == {(0, 202303, 5), *((i, 202301 + i % 4, 7 - i % 4) for i in range(12) if i not in (0, 3, 5))}
+
+
+def networks(spark, hospitals: dict[int, list[str]]):
+    """Made-up plan-provider rows: the hospitals of every plan, all in one state; a plan's last digit is its operator."""
+    return spark.createDataFrame([(p, str(p % 10), None, None, "SP", h, None, None) for p, all_ in hospitals.items() for h in all_], PROVIDER_SCHEMA)
+
+
+@pytest.mark.parametrize("at_once", [400_000, 60])
+def test_substitutes_are_found_without_a_row_for_every_pair_of_plans(spark, at_once):
+    rng = random.Random(4)
+    plans = {p: sorted({"common", *rng.choices("abcdefghij", k=rng.randrange(6))}) for p in range(100, 300)} | {1: ["alone"]}
+    wanted = set()
+    for p, own in plans.items():
+        others = [(-len({*own} & {*held}), len(held), q) for q, held in plans.items() if q % 10 != p % 10 and {*own} & {*held}]
+        if others:
+            shared, _, q = min(others)
+            wanted.add((p, p % 10, len(own), q, q % 10, -shared, -shared / len(own) * 100))
+    found = plan_substitutes(networks(spark, plans), at_once)
+    assert_same_rows([tuple(r) for r in found.collect()], list(wanted))
+    assert "explode(hospitals" not in found._jdf.queryExecution().executedPlan().toString()
