@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 
 import numpy as np
@@ -18,6 +19,7 @@ from planmetrics.sources.workspace import checkpoint_root
 
 _ROWS_PER_SUM = 10_000
 _PAIRS_AT_ONCE = 2_000_000
+_STEPS = 32
 
 
 def _plans(prov: DataFrame) -> DataFrame:
@@ -117,8 +119,8 @@ def plan_substitutes(prov: DataFrame, at_once: int = 400_000) -> DataFrame:
     )
 
 
-def _choose(rows: pd.DataFrame) -> pd.DataFrame:
-    """Hospitals in the order of the people they add, until everyone in ``rows`` is served."""
+def _choose(rows: pd.DataFrame, least: int = 1) -> pd.DataFrame:
+    """Hospitals in the order of the people they add, until none adds ``least``."""
     rows = rows.sort_values("people", kind="stable")
     hospital, codes = pd.factorize(rows.cd_cnes)
     first = np.flatnonzero(np.diff(rows.people.to_numpy(), prepend=-1))
@@ -127,12 +129,12 @@ def _choose(rows: pd.DataFrame) -> pd.DataFrame:
     gain = np.bincount(hospital, rows.n, len(codes)).astype(np.int64)
     group_of_row = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
     by_hospital = np.split(group_of_row[np.argsort(hospital, kind="stable")], np.cumsum(np.bincount(hospital))[:-1])
-    waiting, served, chosen = [(-g, c, i) for i, (g, c) in enumerate(zip(gain.tolist(), codes))], np.zeros(len(groups), bool), []
+    waiting, served, chosen = [(-g, c, i) for i, (g, c) in enumerate(zip(gain.tolist(), codes)) if g >= least], np.zeros(len(groups), bool), []
     heapq.heapify(waiting)
     while waiting:
         known, code, i = heapq.heappop(waiting)
         if gain[i] < -known:  # others serve some of them by now
-            if gain[i]:
+            if gain[i] >= least:
                 heapq.heappush(waiting, (-int(gain[i]), code, i))
             continue
         chosen.append((code, -known))
@@ -143,29 +145,51 @@ def _choose(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(chosen, columns=["cd_cnes", "newly_served"])
 
 
+def _least_gain(gains: DataFrame, at_once: int) -> int:
+    """The smallest number of people such that the hospitals adding as many have at most ``at_once`` pairs in all; 0 if there is none.
+
+    Numbers are tried in steps of about 3%, so that few rows tell.
+    """
+    step = F.floor(F.log(-F.col("neg_n")) * _STEPS)
+    steps = gains.groupBy(step.alias("step")).agg(F.sum("pairs").alias("pairs"), F.max("neg_n").alias("neg_n")).orderBy(F.desc("step")).collect()
+    least = 0
+    for (_, _, neg_n), pairs in zip(steps, itertools.accumulate(r.pairs for r in steps)):
+        if pairs > at_once:
+            break
+        least = -neg_n
+    return least
+
+
 def smallest_hospital_cover(ben: DataFrame, prov: DataFrame, at_once: int = 2_000_000) -> DataFrame:
     """Hospitals that together serve all active beneficiaries, each the one that adds the most people to those before it.
 
     People with the same hospitals are one group. While there are more than
-    ``at_once`` pairs of a group and a hospital, every hospital that comes
-    before all others of each of its groups is chosen at once: no other choice
-    can change what it adds. The pairs left then fit a single task. Both ways
-    choose the same hospitals, and what they add never rises, so sorting by it
-    gives the order of choice.
+    ``at_once`` pairs of a group and a hospital, one task gets the pairs of the
+    hospitals that add the most, as many as it can hold, and chooses among them
+    as long as each adds more than any other hospital could. If even the first
+    of them are too many, every hospital that comes before all others of each of
+    its groups is chosen at once: no other choice can change what it adds. The
+    pairs left then fit a single task. All ways choose the same hospitals, and
+    what they add never rises, so sorting by it gives the order of choice.
     """
     checkpoint_root(ben.sparkSession)
     groups = served_groups(ben, prov).groupBy(F.array_sort("hospitals").alias("hospitals")).agg(F.sum("n").alias("n"))
     groups = groups.withColumn("people", F.monotonically_increasing_id())
     left, chosen = groups.select("people", "n", F.explode("hospitals").alias("cd_cnes")).checkpoint(), []
     while left.count() > at_once:
-        gains = left.groupBy("cd_cnes").agg((-F.sum("n")).alias("neg_n"))
-        ranked = left.join(gains, "cd_cnes").select("people", F.struct("neg_n", "cd_cnes").alias("rank"))
-        best = ranked.groupBy("people").agg(F.min("rank").alias("best"))
-        before_all = ranked.join(best, "people").groupBy("rank").agg(F.bool_and(F.col("rank") == F.col("best")).alias("first")).where("first")
-        chosen.append(before_all.select("rank.cd_cnes", (-F.col("rank.neg_n")).alias("newly_served")).checkpoint())
+        gains = left.groupBy("cd_cnes").agg((-F.sum("n")).alias("neg_n"), F.count("*").alias("pairs")).checkpoint()
+        least = _least_gain(gains, at_once)
+        if least:
+            among = left.join(gains.where(F.col("neg_n") <= -least), "cd_cnes", "left_semi")
+            chosen.append(among.groupBy().applyInPandas(lambda rows: _choose(rows, least), "cd_cnes string, newly_served long").checkpoint())
+        else:
+            ranked = left.join(gains, "cd_cnes").select("people", F.struct("neg_n", "cd_cnes").alias("rank"))
+            best = ranked.groupBy("people").agg(F.min("rank").alias("best"))
+            before_all = ranked.join(best, "people").groupBy("rank").agg(F.bool_and(F.col("rank") == F.col("best")).alias("first")).where("first")
+            chosen.append(before_all.select("rank.cd_cnes", (-F.col("rank.neg_n")).alias("newly_served")).checkpoint())
         served = left.join(chosen[-1], "cd_cnes", "left_semi").select("people").distinct()
         left = left.join(served, "people", "left_anti").checkpoint()
-    rows = left.groupBy().applyInPandas(_choose, "cd_cnes string, newly_served long")
+    rows = left.groupBy().applyInPandas(lambda rows: _choose(rows), "cd_cnes string, newly_served long")
     for part in chosen:
         rows = rows.unionByName(part)
     rows = global_positions(rows, [F.desc("newly_served"), F.asc("cd_cnes")]).withColumn("_part", F.floor(F.col("position") / _ROWS_PER_SUM))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from planmetrics.operators.hospital_choice import plan_substitutes, smallest_hospital_cover
 from planmetrics.operators.history import lapsed_beneficiaries
@@ -96,3 +97,16 @@ def test_substitutes_are_found_without_a_row_for_every_pair_of_plans(spark, at_o
     found = plan_substitutes(networks(spark, plans), at_once)
     assert_same_rows([tuple(r) for r in found.collect()], list(wanted))
     assert "explode(hospitals" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cover_takes_few_rounds_where_each_hospital_shares_people_with_the_next(spark, monkeypatch):
+    plans = {10 * i: [f"{i:02}", f"{i + 1:02}"] for i in range(1, 31)}
+    rows = [record(1000 * i + k, 202301, 1, plan=10 * i) for i in range(1, 31) for k in range(60 - i)]
+    ben, rounds = spark.createDataFrame(rows, REGISTRY_SCHEMA).withColumn("sg_uf", F.lit("SP")), []
+    kind = type(ben)
+    kept = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *a, **k: rounds.append(1) or kept(self, *a, **k))
+    found = smallest_hospital_cover(ben, networks(spark, plans), 20).orderBy("position").collect()
+    everyone = smallest_hospital_cover(ben, networks(spark, plans)).orderBy("position").collect()
+    assert found == everyone and sum(r.newly_served for r in found) == len(rows)
+    assert len(rounds) < 18
