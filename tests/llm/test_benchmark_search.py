@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import difflib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from planmetrics.llm import latent_search
+from planmetrics.llm.text_arrays import Words, text_blocks
 from tests.llm.test_text_operators import words
 
 
@@ -40,3 +43,15 @@ def test_found_items_share_the_words_that_a_plain_comparison_counts(spark):
             same = sum(b.size for b in difflib.SequenceMatcher(None, text.split(), held.split(), autojunk=False).get_matching_blocks()) / 36
             if abs(same - 0.7) > 0.2:  # near the limit the last words decide as well
                 assert ((j, i) in found) == (same > 0.7), (i, j, same)
+
+
+def test_latent_space_knows_the_words_of_every_document(spark):
+    # Made-up documents: fifty common pairs of words, and fifty that stand in one document each.
+    pairs = [f"left{i} right{i}" for i in range(100)]
+    rows = [(i, pairs[i % 50]) for i in range(4000)] + [(4000 + i, pairs[50 + i]) for i in range(50)]
+    space = latent_search.fit(spark.createDataFrame(rows, "doc_id long, text string"), [words(20, 1)])
+    _, data, offsets = next(text_blocks(pa.array(pairs)))
+    vectors = space.vectors[latent_search._buckets(Words(data, offsets))].astype(float)
+    left, right = vectors[::2], vectors[1::2]
+    cosine = (left * right).sum(1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1) + 1e-9)
+    assert (cosine > 0.9).sum() >= 97  # a few words may share a bucket
