@@ -43,3 +43,35 @@ def test_passages_with_two_changed_words_are_found(spark, common):
     found = {r.doc_id: r.passages for r in compact_windows.near_duplicate_passages(docs).collect()}
     caught = [i for i in range(100, 180, 2) if any(p["like"] == i and p["first"] < 85 and p["last"] > 127 for p in found.get(i + 1, ()))]
     assert len(caught) >= 36 and not [i for i in found if i < 100]
+
+
+@pytest.mark.parametrize("others, many", [(1, 100), (15, 100), (15, 3)])
+def test_passages_are_found_whose_parts_all_stand_in_other_texts_too(spark, others, many):
+    # Made-up texts: five passages in two documents each, two words changed; smaller documents hold two of the three
+    # unchanged parts in the same order, but none holds enough of a passage.
+    rows = []
+    for i in range(5):
+        parts = [words(20, 100 * i + part) for part in range(3)]
+        texts = [parts[:2], parts[1:]] * others + [parts] * 2
+        for n, held in enumerate(texts):
+            passage = "".join(f" new{i}x{n}x{place} {part}" for place, part in enumerate(held))
+            rows.append((len(rows) + (1000 if len(held) == 3 else 0), words(70, 10_000 + 2 * len(rows)) + passage + " " + words(70, 10_001 + 2 * len(rows))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.passages for r in compact_windows.near_duplicate_passages(docs, many=many).collect()}
+    pairs = [i for i, _ in rows if i >= 1000]
+    wanted = dict(zip(pairs, (pairs[n ^ 1] for n in range(len(pairs)))))
+    assert {i: {(p["first"], p["last"], p["like"]) for p in passages} for i, passages in found.items()} == {i: {(71, 133, like)} for i, like in wanted.items()}
+
+
+def test_near_duplicate_passages_have_so_many_words_in_a_row():
+    rng = np.random.default_rng(3)
+    least = compact_windows.common_words(46, 5, 0.8)
+    for _ in range(3000):
+        # Each edit between two words costs the four runs over it, each changed word five.
+        same = np.ones(rng.integers(46, 130), bool)
+        for _ in range(rng.integers(1, 8)):
+            start = rng.integers(len(same))
+            same[start : start + rng.integers(4, 6)] = False
+        if same[0] and same[-1] and same.mean() >= 0.8:
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], same, [0]])))
+            assert (edges[1::2] - edges[::2]).max() + 4 >= least
