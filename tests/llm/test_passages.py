@@ -75,3 +75,23 @@ def test_near_duplicate_passages_have_so_many_words_in_a_row():
         if same[0] and same[-1] and same.mean() >= 0.8:
             edges = np.flatnonzero(np.diff(np.concatenate([[0], same, [0]])))
             assert (edges[1::2] - edges[::2]).max() + 4 >= least
+
+
+def test_repeated_word_is_found_in_a_text_that_repeats_it_less(spark):
+    # Made-up texts: one repeats a word sixty times, another six times.
+    rows = [(1, f"{words(70, 1)} {'again ' * 60}{words(70, 2)}"), (2, f"{words(70, 3)} {'again ' * 6}{words(70, 4)}"), (3, words(150, 5))]
+    found = compact_windows.near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, [p["like"] for p in r.passages]) for r in found] == [(1, [2])]
+
+
+def test_texts_to_compare_are_told_by_the_rarest_runs_that_a_passage_needs(spark):
+    # Around string 1, forty runs stand in a thousand texts and thirty in five: no 46 runs do without the latter.
+    # Around string 2, all runs of a passage stand in a thousand texts. Around string 3, there is none.
+    runs = [(1, 7, [0], r, [r], 1000 if r < 40 else 5) for r in range(70)]
+    runs += [(2, 7, [100], r, [r], 1000 if r < 160 else 5) for r in range(100, 170)]
+    runs += [(3, 7, [200], r, [r], 5) for r in range(200, 220)]
+    telling = compact_windows._telling(spark.createDataFrame(runs, "hash long, id long, at array<int>, run long, places array<int>, n long"), 46, 0.9)
+    found = {}
+    for r in telling.collect():
+        found.setdefault(r["hash"], set()).add(r.run)
+    assert found[1] == set(range(40, 70)) and found[2] == set(range(100, 170))
